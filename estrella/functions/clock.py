@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?$"
 
 SECONDS_PER_DAY = 86400
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def idiv(a: Column, b: int) -> Column:
@@ -68,7 +67,7 @@ def seconds_to_hour(secs: Column) -> Column:
 
 def seconds_to_ntz(secs: Column) -> Column:
     """``timestamp_ntz`` of an epoch-seconds value."""
-    return F.timestamp_add("SECOND", secs, _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", secs, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def duration_text(secs: Column) -> Column:

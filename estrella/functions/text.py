@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 UNSPECIFIED = "No especificado"
 
@@ -16,7 +17,7 @@ def fill_unspecified(text: Column, label: str = UNSPECIFIED) -> Column:
     return F.coalesce(F.nullif(text, F.lit("")), F.lit(label))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC composition; Spark SQL has no built-in for it."""
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else t)
