@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estrella.plans import reports
+from estrella.operators import quality
+from estrella.plans import checks, insights, reports, snapshot
 from estrella.plans.warehouse import CourierWarehouse
+from estrella.sources.readers import read_sources, scan_table
 
 
 def _wh(spark: SparkSession, source_dir: str, load_date=None) -> CourierWarehouse:
@@ -138,3 +140,170 @@ def incident_impact_iqr(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekday_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
     return reports.weekday_reconciliation(w.daily(), w.dim_fecha)
+
+
+# Data-quality checks ---------------------------------------------------------------
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.null_profile(read_sources(spark, source_dir))
+
+
+def distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.distinct_profile(scan_table(spark, source_dir, "estado_servicio"))
+
+
+def value_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.value_distribution(scan_table(spark, source_dir, "estado_servicio"))
+
+
+def repeated_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.repeated_states(scan_table(spark, source_dir, "estado_servicio"),
+                                  scan_table(spark, source_dir, "servicio"))
+
+
+def busiest_entity_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.busiest_entity_trace(scan_table(spark, source_dir, "estado_servicio"))
+
+
+def milestone_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.milestone_completeness(_body(spark, source_dir))
+
+
+def sequence_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.sequence_violations(_body(spark, source_dir))
+
+
+def top_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.top_durations(_body(spark, source_dir))
+
+
+def lookup_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    steps = snapshot.snapshot_lookups(snapshot.service_milestones(w.src["servicio"], w.src["estado_servicio"]),
+                                      w.dim_fecha, w.dim_cliente, w.dim_mensajero, w.dim_hora)
+    return quality.row_counts(list(zip(["antes", "fecha", "cliente", "mensajero", "hora"], steps)))
+
+
+def range_and_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.range_and_sample(scan_table(spark, source_dir, "estado_servicio"))
+
+
+def source_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.source_reference_check(read_sources(spark, source_dir))
+
+
+def duplicate_status_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.duplicate_status_rows(scan_table(spark, source_dir, "estado_servicio"))
+
+
+def late_status_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.late_status_rows(scan_table(spark, source_dir, "estado_servicio"))
+
+
+def status_log_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir, ["estado_servicio", "servicio", "estado"])
+    return checks.clean_status_log(src["estado_servicio"], src["servicio"], src["estado"])
+
+
+def customer_tax_id_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.customer_tax_id_duplicates(scan_table(spark, source_dir, "cliente"))
+
+
+def warehouse_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return checks.warehouse_constraint_check(w.tables())
+
+
+# Further analyses ------------------------------------------------------------------
+
+def _milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir, ["servicio", "estado_servicio"])
+    return snapshot.service_milestones(src["servicio"], src["estado_servicio"])
+
+
+def _body(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir, ["servicio", "estado_servicio"])
+    return snapshot.snapshot_body(src["servicio"], src["estado_servicio"])
+
+
+def courier_active_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.courier_active_monthly(spark, scan_table(spark, source_dir, "mensajero"))
+
+
+def city_monthly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir, ["cliente", "ciudad", "departamento"])
+    return insights.city_monthly_demand(_milestones(spark, source_dir), src["cliente"], src["ciudad"],
+                                        src["departamento"])
+
+
+def customer_type_cycle_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return insights.customer_type_cycle_time(w.snapshot, w.dim_cliente)
+
+
+def phase_percentiles_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.phase_percentiles_monthly(_body(spark, source_dir))
+
+
+def phase_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.phase_quantiles_approx(_body(spark, source_dir))
+
+
+def assignment_time_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.assignment_time_by_hour(_body(spark, source_dir))
+
+
+def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.monthly_growth(spark, _milestones(spark, source_dir))
+
+
+def city_courier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return insights.city_courier_performance(w.snapshot, w.dim_mensajero)
+
+
+def events_milestone_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.events_milestone_pivot(spark.read.parquet(f"{source_dir.rstrip('/')}/events.parquet"))
+
+
+def incident_frequency_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.incident_frequency_normalized(scan_table(spark, source_dir, "novedad_servicio"))
+
+
+def courier_daily_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.courier_daily_workload(_milestones(spark, source_dir),
+                                           scan_table(spark, source_dir, "novedad_servicio"))
+
+
+def open_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.open_backlog_daily(spark, _milestones(spark, source_dir))
+
+
+def status_dwell_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.status_dwell_time(scan_table(spark, source_dir, "estado_servicio"),
+                                      scan_table(spark, source_dir, "servicio"))
+
+
+def courier_incident_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir, ["mensajero", "servicio", "novedad_servicio"])
+    return insights.courier_incident_rate(src["mensajero"], src["servicio"], src["novedad_servicio"])
+
+
+def branch_weekday_hour_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.branch_weekday_hour_load(_milestones(spark, source_dir))
+
+
+def incident_type_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.incident_type_monthly(scan_table(spark, source_dir, "novedad_servicio"))
+
+
+def service_funnel_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.service_funnel_monthly(_body(spark, source_dir))
+
+
+def courier_distinct_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.courier_distinct_customers_approx(scan_table(spark, source_dir, "servicio"))
+
+
+def daily_distinct_services_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.daily_distinct_services_approx(scan_table(spark, source_dir, "estado_servicio"))

@@ -332,3 +332,293 @@ WEEKDAY_RECONCILIATION_SQL = with_ctes(*_DAILY, body="""
 SELECT d.dia_semana, CAST(count(*) AS BIGINT) AS total_servicios
 FROM fact_daily f JOIN dim_fecha d ON d.key_dim_fecha = f.key_dim_fecha
 GROUP BY d.dia_semana ORDER BY d.dia_semana""")
+
+
+# Data-quality checks ----------------------------------------------------------------
+
+def _null_profile() -> str:
+    from estrella.sources.schemas import SOURCE_SCHEMAS
+    parts = []
+    for table, schema in SOURCE_SCHEMAS.items():
+        for f in schema.fields:
+            parts.append(f"SELECT '{table}' AS tabla, '{f.name}' AS columna, '{f.dataType.simpleString()}' AS tipo, "
+                         f"CAST(count(*) AS BIGINT) AS filas, CAST(count(*) - count({f.name}) AS BIGINT) AS nulos "
+                         f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = _null_profile()
+
+DISTINCT_PROFILE_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS filas, CAST(count(DISTINCT servicio_id) AS BIGINT) AS servicios,
+       CAST(count(DISTINCT id) AS BIGINT) AS ids
+FROM estado_servicio"""
+
+VALUE_DISTRIBUTION_SQL = """
+SELECT estado_id, CAST(count(*) AS BIGINT) AS n FROM estado_servicio WHERE estado_id IS NOT NULL
+GROUP BY estado_id ORDER BY n DESC, estado_id"""
+
+REPEATED_STATES_SQL = """
+SELECT estado_id, CAST(count(*) AS BIGINT) AS servicios FROM (
+  SELECT e.servicio_id, e.estado_id FROM (SELECT DISTINCT * FROM estado_servicio) e
+  WHERE e.servicio_id IN (SELECT id FROM servicio)
+  GROUP BY e.servicio_id, e.estado_id HAVING count(*) > 1
+) t GROUP BY estado_id ORDER BY estado_id"""
+
+BUSIEST_ENTITY_TRACE_SQL = """
+WITH top AS (
+  SELECT servicio_id FROM estado_servicio GROUP BY servicio_id ORDER BY count(*) DESC, servicio_id LIMIT 1
+)
+SELECT e.* FROM estado_servicio e WHERE e.servicio_id = (SELECT servicio_id FROM top)
+ORDER BY e.fecha NULLS LAST, e.hora NULLS LAST, e.id"""
+
+_PRESENCE = ["iniciado", "asignado", "novedad", "recogido", "entregado", "cerrado"]
+
+MILESTONE_COMPLETENESS_SQL = with_ctes(*BASE, body="\nUNION ALL\n".join(
+    f"""SELECT '{m}' AS hito, CAST(count(*) FILTER (WHERE fecha_{m} IS NOT NULL AND hora_{m} IS NOT NULL) AS BIGINT) AS presentes,
+       {round2(f"100 * count(*) FILTER (WHERE fecha_{m} IS NOT NULL AND hora_{m} IS NOT NULL)", "count(*)")} AS porcentaje,
+       CAST(count(*) FILTER (WHERE fecha_{m} IS NULL) AS BIGINT) AS sin_fecha,
+       CAST(count(*) FILTER (WHERE hora_{m} IS NULL) AS BIGINT) AS sin_hora
+FROM snapshot""" for m in _PRESENCE))
+
+_ORDERED = ["iniciado", "asignado", "recogido", "entregado", "cerrado"]
+
+SEQUENCE_VIOLATIONS_SQL = with_ctes(*BASE, f"""
+steps AS (
+  {" UNION ALL ".join(f"SELECT servicio_id, {i} AS pos, '{m}' AS paso, {ts_of(f'fecha_{m}', f'hora_{m}')} AS ts FROM snapshot WHERE fecha_{m} IS NOT NULL AND hora_{m} IS NOT NULL" for i, m in enumerate(_ORDERED))}
+),
+paired AS (
+  SELECT servicio_id, paso, ts, lead(paso) OVER w AS siguiente, lead(ts) OVER w AS ts_siguiente
+  FROM steps WINDOW w AS (PARTITION BY servicio_id ORDER BY pos)
+)""", body="""
+SELECT servicio_id, paso, siguiente, ts, ts_siguiente FROM paired WHERE ts_siguiente < ts""")
+
+_DURATIONS = ["tiempo_asignacion", "tiempo_total_novedades", "tiempo_recogida", "tiempo_entrega", "tiempo_cierre"]
+
+TOP_DURATIONS_SQL = with_ctes(*BASE, f"""
+vals AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS columna, {c} AS valor FROM snapshot" for c in _DURATIONS)}
+),
+counted AS (
+  SELECT columna, valor, CAST(count(*) AS BIGINT) AS n,
+         row_number() OVER (PARTITION BY columna ORDER BY count(*) DESC, valor) AS rn
+  FROM vals GROUP BY columna, valor
+)""", body="SELECT columna, valor, n FROM counted WHERE rn <= 5 ORDER BY columna, n DESC, valor")
+
+LOOKUP_AUDIT_SQL = with_ctes(*BASE, body="""
+SELECT 'antes' AS paso, CAST(count(*) AS BIGINT) AS filas FROM svc
+UNION ALL SELECT 'fecha', count(*) FROM svc v LEFT JOIN dim_fecha d ON d.fecha = CAST(v.t_iniciado AS DATE)
+UNION ALL SELECT 'cliente', count(*) FROM svc v LEFT JOIN dim_fecha d ON d.fecha = CAST(v.t_iniciado AS DATE)
+  LEFT JOIN dim_cliente c ON c.cliente_id = v.cliente_id
+UNION ALL SELECT 'mensajero', count(*) FROM svc v LEFT JOIN dim_fecha d ON d.fecha = CAST(v.t_iniciado AS DATE)
+  LEFT JOIN dim_cliente c ON c.cliente_id = v.cliente_id LEFT JOIN dim_mensajero m ON m.mensajero_id = v.mensajero_id
+UNION ALL SELECT 'hora', count(*) FROM snapshot""")
+
+_TIMED = f"""
+timed AS (
+  SELECT DISTINCT id, servicio_id, estado_id, fecha + CAST(substr(hora, 1, 8) AS TIME) AS ts, registrado
+  FROM estado_servicio
+  WHERE fecha IS NOT NULL AND coalesce(regexp_matches(hora, {TIME_OK}), false)
+)"""
+
+RANGE_AND_SAMPLE_SQL = with_ctes(_TIMED, """
+ranked AS (
+  SELECT estado_id, id, servicio_id, ts, min(ts) OVER (PARTITION BY estado_id) AS min_ts,
+         max(ts) OVER (PARTITION BY estado_id) AS max_ts,
+         row_number() OVER (PARTITION BY estado_id ORDER BY ts, id) AS rn
+  FROM timed
+)""", body="SELECT estado_id, id, servicio_id, ts, min_ts, max_ts FROM ranked WHERE rn <= 3 ORDER BY estado_id, ts, id")
+
+
+def _orphans(table, column, ref, key) -> str:
+    return (f"SELECT '{table}' AS tabla, '{column}' AS columna, '{ref}' AS referencia, "
+            f"CAST(count(*) FILTER (WHERE t.{column} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {ref} r WHERE r.{key} = t.{column})) AS BIGINT) AS huerfanos, "
+            f"CAST(count(*) FILTER (WHERE t.{column} IS NULL) AS BIGINT) AS nulos FROM {table} t")
+
+
+def _source_reference_check() -> str:
+    from estrella.plans.checks import SOURCE_REFERENCES
+    return "\nUNION ALL\n".join(_orphans(*r) for r in SOURCE_REFERENCES)
+
+
+SOURCE_REFERENCE_CHECK_SQL = _source_reference_check()
+
+DUPLICATE_STATUS_ROWS_SQL = """
+SELECT id, any_value(servicio_id) AS servicio_id, any_value(estado_id) AS estado_id,
+       CAST(count(*) AS BIGINT) AS copias
+FROM estado_servicio GROUP BY id HAVING count(*) > 1"""
+
+LATE_STATUS_ROWS_SQL = with_ctes(_TIMED, body="""
+SELECT id, servicio_id, estado_id, ts, registrado,
+       date_diff('microsecond', ts, registrado) / 3600000000.0 AS retraso_horas
+FROM timed WHERE date_diff('microsecond', ts, registrado) > 24 * 3600000000""")
+
+STATUS_LOG_CLEAN_SQL = f"""
+SELECT e.id, e.servicio_id, e.estado_id,
+       CASE WHEN e.fecha IS NOT NULL AND coalesce(regexp_matches(e.hora, {TIME_OK}), false)
+            THEN e.fecha + CAST(substr(e.hora, 1, 8) AS TIME) END AS ts,
+       e.registrado,
+       CASE WHEN e.fecha IS NULL THEN 'fecha_nula'
+            WHEN NOT coalesce(regexp_matches(e.hora, {TIME_OK}), false) THEN 'hora_invalida'
+            WHEN e.estado_id NOT IN (SELECT id FROM estado) THEN 'estado_desconocido'
+            WHEN e.servicio_id NOT IN (SELECT id FROM servicio) THEN 'servicio_desconocido' END AS motivo
+FROM (SELECT DISTINCT * FROM estado_servicio) e"""
+
+CUSTOMER_TAX_ID_DUPLICATES_SQL = """
+SELECT nit, CAST(count(*) AS BIGINT) AS clientes, list_sort(list(cliente_id)) AS cliente_ids
+FROM (SELECT regexp_replace(nit_cliente, '[^0-9]', '', 'g') AS nit, cliente_id FROM cliente) t
+WHERE nit IS NOT NULL AND nit <> '' GROUP BY nit HAVING count(*) >= 2 ORDER BY nit"""
+
+
+# Further analyses ---------------------------------------------------------------------
+
+COURIER_ACTIVE_MONTHLY_SQL = """
+WITH months AS (
+  SELECT CAST(year(m) AS INTEGER) AS anio, CAST(month(m) AS INTEGER) AS mes, CAST(m AS DATE) AS first_day,
+         CAST(m + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS last_day
+  FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) r(m)
+)
+SELECT anio, mes, CAST(count(c.id) AS BIGINT) AS mensajeros
+FROM months LEFT JOIN mensajero c
+  ON c.fecha_entrada IS NOT NULL AND c.fecha_entrada <= months.last_day
+ AND (c.fecha_salida IS NULL OR (c.fecha_salida >= months.first_day AND c.fecha_salida >= c.fecha_entrada))
+GROUP BY anio, mes ORDER BY anio, mes"""
+
+CITY_MONTHLY_DEMAND_SQL = with_ctes(*BASE, body="""
+SELECT ci.ciudad_id, ci.nombre AS ciudad, d.nombre AS departamento,
+       CAST(year(v.t_iniciado) AS INTEGER) AS anio, CAST(month(v.t_iniciado) AS INTEGER) AS mes,
+       CAST(count(*) AS BIGINT) AS servicios
+FROM svc v LEFT JOIN cliente c ON c.cliente_id = v.cliente_id
+LEFT JOIN ciudad ci ON ci.ciudad_id = c.ciudad_id
+LEFT JOIN departamento d ON d.departamento_id = ci.departamento_id
+WHERE v.t_iniciado IS NOT NULL
+GROUP BY ALL ORDER BY ci.ciudad_id NULLS FIRST, anio, mes""")
+
+CUSTOMER_TYPE_CYCLE_TIME_SQL = with_ctes(*BASE, body=f"""
+SELECT c.tipo_cliente, CAST(count(*) AS BIGINT) AS servicios_cerrados,
+       avg({_GAP}) / 3600.0 AS promedio_horas, quantile_cont({_GAP}, 0.5) / 3600.0 AS mediana_horas
+FROM snapshot s LEFT JOIN dim_cliente c ON c.key_dim_cliente = s.key_dim_cliente
+WHERE s.fecha_iniciado IS NOT NULL AND s.fecha_cerrado IS NOT NULL
+GROUP BY c.tipo_cliente ORDER BY c.tipo_cliente NULLS FIRST""")
+
+_PHASE_LONG = f"""
+phase_long AS (
+  {" UNION ALL ".join(f"SELECT fecha_iniciado, hora_iniciado, '{p}' AS fase, {text_secs('tiempo_' + p)} AS v FROM snapshot" for p in ["asignacion", "recogida", "entrega", "cierre"])}
+)"""
+
+PHASE_PERCENTILES_MONTHLY_SQL = with_ctes(*BASE, _PHASE_LONG, body="""
+SELECT CAST(year(fecha_iniciado) AS INTEGER) AS anio, CAST(month(fecha_iniciado) AS INTEGER) AS mes, fase,
+       CAST(count(*) AS BIGINT) AS servicios, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.9) AS p90,
+       quantile_cont(v, 0.99) AS p99
+FROM phase_long WHERE fecha_iniciado IS NOT NULL AND v IS NOT NULL
+GROUP BY ALL ORDER BY anio, mes, fase""")
+
+ASSIGNMENT_TIME_BY_HOUR_SQL = with_ctes(*BASE, body=f"""
+SELECT CAST(substr(hora_iniciado, 1, 2) AS INTEGER) AS hora, CAST(count(*) AS BIGINT) AS servicios,
+       avg(v) / 60.0 AS promedio_minutos, quantile_cont(v, 0.5) / 60.0 AS mediana_minutos
+FROM (SELECT hora_iniciado, {text_secs('tiempo_asignacion')} AS v FROM snapshot) t
+WHERE hora_iniciado IS NOT NULL AND v IS NOT NULL GROUP BY ALL ORDER BY hora""")
+
+MONTHLY_GROWTH_SQL = with_ctes(*BASE, """
+per_month AS (
+  SELECT date_trunc('month', t_iniciado) AS m, count(*) AS n FROM svc WHERE t_iniciado IS NOT NULL GROUP BY 1
+),
+months AS (
+  SELECT m FROM range((SELECT min(m) FROM per_month), (SELECT max(m) FROM per_month) + INTERVAL 1 DAY,
+                      INTERVAL 1 MONTH) r(m)
+),
+filled AS (
+  SELECT months.m, CAST(coalesce(p.n, 0) AS BIGINT) AS servicios FROM months LEFT JOIN per_month p ON p.m = months.m
+)""", body="""
+SELECT CAST(year(m) AS INTEGER) AS anio, CAST(month(m) AS INTEGER) AS mes, servicios,
+       lag(servicios) OVER (ORDER BY m) AS anterior,
+       CASE WHEN lag(servicios) OVER (ORDER BY m) <> 0
+            THEN (servicios - lag(servicios) OVER (ORDER BY m)) * 100.0 / lag(servicios) OVER (ORDER BY m) END
+         AS variacion_pct
+FROM filled ORDER BY m""")
+
+CITY_COURIER_PERFORMANCE_SQL = with_ctes(*BASE, body=f"""
+SELECT m.ciudad_operacion, CAST(count(*) AS BIGINT) AS servicios,
+       CAST(count(DISTINCT m.mensajero_id) AS BIGINT) AS mensajeros,
+       {_avg_minutes("s.tiempo_entrega")} AS promedio_minutos_entrega,
+       {round2("100 * count(s.fecha_cerrado)", "count(*)")} AS porcentaje_cerrados
+FROM snapshot s JOIN dim_mensajero m ON m.key_dim_mensajero = s.key_dim_mensajero
+GROUP BY m.ciudad_operacion ORDER BY servicios DESC, m.ciudad_operacion""")
+
+EVENTS_MILESTONE_PIVOT_SQL = """
+SELECT user_id,
+       min(ts) FILTER (WHERE event_type = 'view') AS primer_view,
+       min(ts) FILTER (WHERE event_type = 'click') AS primer_click,
+       min(ts) FILTER (WHERE event_type = 'signup') AS primer_signup,
+       min(ts) FILTER (WHERE event_type = 'purchase') AS primer_purchase,
+       min(ts) FILTER (WHERE event_type = 'error') AS primer_error,
+       max(ts) AS ultimo_evento, CAST(count(*) AS BIGINT) AS eventos,
+       CAST(count(*) FILTER (WHERE event_type = 'error') AS BIGINT) AS errores,
+       abs(date_diff('second', date_trunc('second', min(ts) FILTER (WHERE event_type = 'signup')),
+                               date_trunc('second', min(ts) FILTER (WHERE event_type = 'purchase'))))
+         AS segundos_signup_compra
+FROM events WHERE user_id IS NOT NULL GROUP BY user_id ORDER BY user_id"""
+
+INCIDENT_FREQUENCY_NORMALIZED_SQL = """
+SELECT novedad, CAST(count(*) AS BIGINT) AS cantidad, CAST(count(DISTINCT servicio_id) AS BIGINT) AS servicios
+FROM (SELECT trim(regexp_replace(lower(nfc_normalize(descripcion)), '\\s+', ' ', 'g')) AS novedad, servicio_id
+      FROM novedad_servicio WHERE descripcion IS NOT NULL) t
+WHERE novedad <> '' GROUP BY novedad ORDER BY cantidad DESC, novedad"""
+
+COURIER_DAILY_WORKLOAD_SQL = with_ctes(*BASE, """
+ev AS (
+  SELECT mensajero_id, CAST(t_iniciado AS DATE) AS fecha, 1 AS k FROM svc WHERE t_iniciado IS NOT NULL
+  UNION ALL SELECT mensajero_id, CAST(t_entregado AS DATE), 2 FROM svc WHERE t_entregado IS NOT NULL
+  UNION ALL SELECT mensajero_id, CAST(fecha_novedad AS DATE), 3 FROM novedad_servicio
+)""", body="""
+SELECT mensajero_id, fecha, CAST(count(*) FILTER (WHERE k = 1) AS BIGINT) AS iniciados,
+       CAST(count(*) FILTER (WHERE k = 2) AS BIGINT) AS entregados,
+       CAST(count(*) FILTER (WHERE k = 3) AS BIGINT) AS novedades
+FROM ev WHERE mensajero_id IS NOT NULL GROUP BY mensajero_id, fecha ORDER BY mensajero_id, fecha""")
+
+OPEN_BACKLOG_DAILY_SQL = with_ctes(*BASE, """
+days AS (SELECT CAST(d AS DATE) AS fecha FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 DAY) r(d))""",
+                                   body="""
+SELECT days.fecha, CAST(count(v.servicio_id) AS BIGINT) AS abiertos
+FROM days LEFT JOIN svc v ON v.t_iniciado IS NOT NULL AND CAST(v.t_iniciado AS DATE) <= days.fecha
+  AND (v.t_cerrado IS NULL OR CAST(v.t_cerrado AS DATE) > days.fecha)
+GROUP BY days.fecha ORDER BY days.fecha""")
+
+STATUS_DWELL_TIME_SQL = with_ctes(_TIMED, """
+seq AS (
+  SELECT estado_id, date_diff('second', ts, lead(ts) OVER (PARTITION BY servicio_id ORDER BY ts, id)) AS g
+  FROM timed WHERE estado_id BETWEEN 1 AND 6 AND servicio_id IN (SELECT id FROM servicio)
+)""", body="""
+SELECT estado_id, CAST(count(*) AS BIGINT) AS transiciones, avg(g) AS promedio_segundos,
+       quantile_cont(g, 0.5) AS mediana_segundos
+FROM seq WHERE g IS NOT NULL GROUP BY estado_id ORDER BY estado_id""")
+
+COURIER_INCIDENT_RATE_SQL = """
+SELECT m.id AS mensajero_id,
+       CAST((SELECT count(*) FROM servicio s WHERE s.mensajero_id = m.id) AS BIGINT) AS servicios,
+       CAST((SELECT count(*) FROM novedad_servicio n WHERE n.mensajero_id = m.id) AS BIGINT) AS novedades,
+       CASE WHEN (SELECT count(*) FROM servicio s WHERE s.mensajero_id = m.id) > 0
+            THEN (SELECT count(*) FROM novedad_servicio n WHERE n.mensajero_id = m.id) * 1.0
+                 / (SELECT count(*) FROM servicio s WHERE s.mensajero_id = m.id) END AS tasa
+FROM mensajero m ORDER BY m.id"""
+
+BRANCH_WEEKDAY_HOUR_LOAD_SQL = with_ctes(*BASE, body="""
+SELECT s.sede_id, CAST(isodow(v.t_iniciado) - 1 AS INTEGER) AS dia_semana, CAST(hour(v.t_iniciado) AS INTEGER) AS hora,
+       CAST(count(*) AS BIGINT) AS servicios
+FROM svc v JOIN servicio s ON s.id = v.servicio_id
+WHERE v.t_iniciado IS NOT NULL AND s.sede_id IS NOT NULL
+GROUP BY ALL ORDER BY s.sede_id, dia_semana, hora""")
+
+INCIDENT_TYPE_MONTHLY_SQL = """
+SELECT tipo_novedad_id, CAST(year(fecha_novedad) AS INTEGER) AS anio, CAST(month(fecha_novedad) AS INTEGER) AS mes,
+       CAST(count(*) AS BIGINT) AS incidentes, CAST(count(DISTINCT servicio_id) AS BIGINT) AS servicios
+FROM novedad_servicio GROUP BY ALL ORDER BY tipo_novedad_id NULLS FIRST, anio, mes"""
+
+SERVICE_FUNNEL_MONTHLY_SQL = with_ctes(*BASE, body="""
+SELECT CAST(year(fecha_iniciado) AS INTEGER) AS anio, CAST(month(fecha_iniciado) AS INTEGER) AS mes,
+       CAST(count(*) AS BIGINT) AS iniciados, CAST(count(fecha_asignado) AS BIGINT) AS asignados,
+       CAST(count(fecha_recogido) AS BIGINT) AS recogidos, CAST(count(fecha_entregado) AS BIGINT) AS entregados,
+       CAST(count(fecha_cerrado) AS BIGINT) AS cerrados,
+       CAST(count(*) FILTER (WHERE cantidad_novedades > 0) AS BIGINT) AS con_novedad
+FROM snapshot WHERE fecha_iniciado IS NOT NULL GROUP BY ALL ORDER BY anio, mes""")

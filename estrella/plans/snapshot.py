@@ -86,7 +86,7 @@ def publish_milestones(folded: DataFrame) -> DataFrame:
 def service_milestones(servicio: DataFrame, estado_servicio: DataFrame) -> DataFrame:
     """Folded log of known services with their customer and courier, milestone seconds kept."""
     folded = fold_status_log(status_events(estado_servicio))
-    services = servicio.select(F.col("id").alias("servicio_id"), "cliente_id", "mensajero_id")
+    services = servicio.select(F.col("id").alias("servicio_id"), "cliente_id", "mensajero_id", "sede_id")
     return publish_milestones(folded.join(services, "servicio_id"))
 
 

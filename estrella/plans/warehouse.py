@@ -97,3 +97,10 @@ class CourierWarehouse:
                                             self.load_date, rule)
             self._facts[key] = built
         return self._facts[key]
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All eleven warehouse tables, built with the customer and incident rules."""
+        return {**self.dimensions(), "hecho_entrega_acumulado": self.snapshot,
+                "hecho_entrega_servicio_hora": self.hourly(),
+                "hecho_entrega_servicio_diaria": self.daily(),
+                "hecho_novedades_servicio": self.incident()}

@@ -26,9 +26,51 @@ CASES = [
     ("customer_branch_volume", ref.CUSTOMER_BRANCH_VOLUME_SQL),
     ("incident_impact_iqr", ref.INCIDENT_IMPACT_IQR_SQL),
     ("weekday_reconciliation", ref.WEEKDAY_RECONCILIATION_SQL),
+    ("null_profile", ref.NULL_PROFILE_SQL),
+    ("distinct_profile", ref.DISTINCT_PROFILE_SQL),
+    ("value_distribution", ref.VALUE_DISTRIBUTION_SQL),
+    ("repeated_states", ref.REPEATED_STATES_SQL),
+    ("busiest_entity_trace", ref.BUSIEST_ENTITY_TRACE_SQL),
+    ("milestone_completeness", ref.MILESTONE_COMPLETENESS_SQL),
+    ("sequence_violations", ref.SEQUENCE_VIOLATIONS_SQL),
+    ("top_durations", ref.TOP_DURATIONS_SQL),
+    ("lookup_audit", ref.LOOKUP_AUDIT_SQL),
+    ("range_and_sample", ref.RANGE_AND_SAMPLE_SQL),
+    ("source_reference_check", ref.SOURCE_REFERENCE_CHECK_SQL),
+    ("duplicate_status_rows", ref.DUPLICATE_STATUS_ROWS_SQL),
+    ("late_status_rows", ref.LATE_STATUS_ROWS_SQL),
+    ("status_log_clean", ref.STATUS_LOG_CLEAN_SQL),
+    ("customer_tax_id_duplicates", ref.CUSTOMER_TAX_ID_DUPLICATES_SQL),
+    ("courier_active_monthly", ref.COURIER_ACTIVE_MONTHLY_SQL),
+    ("city_monthly_demand", ref.CITY_MONTHLY_DEMAND_SQL),
+    ("customer_type_cycle_time", ref.CUSTOMER_TYPE_CYCLE_TIME_SQL),
+    ("phase_percentiles_monthly", ref.PHASE_PERCENTILES_MONTHLY_SQL),
+    ("assignment_time_by_hour", ref.ASSIGNMENT_TIME_BY_HOUR_SQL),
+    ("monthly_growth", ref.MONTHLY_GROWTH_SQL),
+    ("city_courier_performance", ref.CITY_COURIER_PERFORMANCE_SQL),
+    ("events_milestone_pivot", ref.EVENTS_MILESTONE_PIVOT_SQL),
+    ("incident_frequency_normalized", ref.INCIDENT_FREQUENCY_NORMALIZED_SQL),
+    ("courier_daily_workload", ref.COURIER_DAILY_WORKLOAD_SQL),
+    ("open_backlog_daily", ref.OPEN_BACKLOG_DAILY_SQL),
+    ("status_dwell_time", ref.STATUS_DWELL_TIME_SQL),
+    ("courier_incident_rate", ref.COURIER_INCIDENT_RATE_SQL),
+    ("branch_weekday_hour_load", ref.BRANCH_WEEKDAY_HOUR_LOAD_SQL),
+    ("incident_type_monthly", ref.INCIDENT_TYPE_MONTHLY_SQL),
+    ("service_funnel_monthly", ref.SERVICE_FUNNEL_MONTHLY_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference(spark, sf01, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf01), sql, sf01)
+
+
+ODD_CASES = ["fact_snapshot", "fact_incident", "top_branch_own_branch", "incident_impact_iqr",
+             "status_log_clean", "duplicate_status_rows", "status_dwell_time", "repeated_states"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_matches_reference_on_odd_rows(spark, name):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(getattr(jobs, name)(spark, odd), getattr(ref, name.upper() + "_SQL"), odd)
