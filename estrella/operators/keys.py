@@ -3,11 +3,14 @@
 A global ``row_number()`` puts every row through one task, and
 ``monotonically_increasing_id()`` alone leaves gaps that depend on the
 partitioning. Here rows are range-partitioned on the natural key (Spark samples
-the key, so even a hot leading column is split by the following ones), sorted
-within partitions and checkpointed so that every later pass sees the same
-partitions in the same order. Each row's position inside its partition plus the
-number of rows in all earlier partitions is its rank. The per-partition counts
-are one row per partition, so broadcasting them is bounded by the partition count.
+the key, so even a hot leading column is split by the following ones) and
+sorted within partitions; each row's partition and position are recorded as
+columns while the rows are written once, as Parquet, to the shared checkpoint
+folder. That written table cuts the lineage and fixes every row's place, so the
+per-partition counts and the final keys are computed from the same rows. The
+count table has one row per partition, so broadcasting it is bounded by the
+partition count. A row's key is its position plus the rows of all earlier
+partitions.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estrella.session import ensure_checkpoint_dir
+from estrella.session import scratch_table_path
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -27,17 +30,17 @@ def surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str], start: int
     """Add ``key``: consecutive integers from ``start`` in ``order_by`` order (NULLs first).
 
     ``order_by`` should identify rows uniquely; otherwise tied rows still get
-    distinct keys, in an order fixed by the checkpoint.
+    distinct keys, in the order the written table fixed.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
-    stable = (df.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
-              .checkpoint(eager=True))
-    row = F.monotonically_increasing_id()
-    tagged = (stable.withColumn("_row", row)
-              .withColumn("_part", F.shiftright("_row", _ROW_BITS))
+    path = scratch_table_path(spark, "surrogate-keys")
+    (df.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
+     .withColumn("_row", F.monotonically_increasing_id())
+     .write.parquet(path))
+    stored = spark.read.parquet(path)
+    tagged = (stored.withColumn("_part", F.shiftright("_row", _ROW_BITS))
               .withColumn("_pos", F.col("_row") - F.shiftleft("_part", _ROW_BITS)))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -45,13 +48,3 @@ def surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str], start: int
     keyed = tagged.join(F.broadcast(offsets), "_part")
     return keyed.select((F.lit(start) + F.col("_offset") + F.col("_pos")).cast("long").alias(key),
                         *[F.col(c) for c in df.columns])
-
-
-def small_table_keys(df: DataFrame, key: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
-    """Consecutive keys for a table of bounded size (a calendar, a catalogue).
-
-    One ordered window is the simplest plan when the row count is fixed by
-    construction; use :func:`surrogate_keys` for anything that grows with data.
-    """
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    return df.select((F.row_number().over(w) + F.lit(start - 1)).cast("long").alias(key), *df.columns)

@@ -6,7 +6,8 @@ are range-partitioned on ``(group, order...)`` instead, which splits a hot group
 across partitions. ``lead`` then runs within each range partition, and the last
 row of a partition takes the first row of the following non-empty partition,
 read from a table with one row per partition (bounded by the partition count,
-so it is broadcast). A checkpoint fixes the partitioning so both passes agree.
+so it is broadcast). The partitioned rows are written once to the shared
+checkpoint folder, tagged with their partition, so both passes agree.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estrella.session import ensure_checkpoint_dir
+from estrella.session import scratch_table_path
 
 
 def with_next(df: DataFrame, group: str, order: Sequence[str], carry: Sequence[str],
@@ -27,11 +28,12 @@ def with_next(df: DataFrame, group: str, order: Sequence[str], carry: Sequence[s
     the last row of a group gets NULLs.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *order]
-    stable = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .checkpoint(eager=True).withColumn("_part", F.spark_partition_id()))
+    path = scratch_table_path(spark, "next-row")
+    (df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+     .write.parquet(path))
+    stable = spark.read.parquet(path)
     in_part = Window.partitionBy("_part").orderBy(*keys)
     fields = [group, *carry]
     with_lead = stable.select("*", F.lead(F.struct(*fields)).over(in_part).alias("_lead"))

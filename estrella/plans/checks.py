@@ -168,9 +168,14 @@ def range_and_sample(estado_servicio: DataFrame, k: int = 3) -> DataFrame:
 
 
 def warehouse_constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations of the warehouse DDL: keys, NOT NULL, text lengths and references."""
+    """Violations of the warehouse DDL: keys, NOT NULL, text lengths and references.
+
+    Only the tables given are checked; their references must be among them.
+    """
     parts = []
     for name, contract in CONTRACTS.items():
+        if name not in tables:
+            continue
         refs = {col: tables[dim].select(col) for col, dim in contract.references.items()}
         parts.append(quality.constraint_violations(name, tables[name], contract.key, contract.not_null,
                                                    contract.lengths, refs))

@@ -7,60 +7,85 @@ session's warehouse folder unless a ``root`` is given.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from estrella.operators import quality
-from estrella.plans import checks, insights, reports, snapshot
+from estrella.plans import checks, facts, insights, refresh, reports, snapshot
 from estrella.plans.warehouse import CourierWarehouse
+from estrella.session import warehouse_root
 from estrella.sources.readers import read_sources, scan_table
+from estrella.sources.sinks import TableStore
 
 
 def _wh(spark: SparkSession, source_dir: str, load_date=None) -> CourierWarehouse:
     return CourierWarehouse.from_folder(spark, source_dir, load_date)
 
 
+def warehouse_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """The table store for warehouses built from ``source_dir``, in the session warehouse."""
+    slug = re.sub(r"[^A-Za-z0-9_.-]+", "_", source_dir.strip("/"))
+    return TableStore(spark, f"{warehouse_root(spark)}/{slug}")
+
+
+def _publish(spark: SparkSession, source_dir: str, df: DataFrame, table: str) -> DataFrame:
+    return warehouse_store(spark, source_dir).replace(df, table)
+
+
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_cliente
+    return _publish(spark, source_dir, _wh(spark, source_dir).dim_cliente, "dim_cliente")
 
 
 def dim_courier(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_mensajero
+    return _publish(spark, source_dir, _wh(spark, source_dir).dim_mensajero, "dim_mensajero")
 
 
 def dim_branch(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_sede
+    return _publish(spark, source_dir, _wh(spark, source_dir).dim_sede, "dim_sede")
 
 
 def dim_incident(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_novedad
+    return _publish(spark, source_dir, _wh(spark, source_dir).dim_novedad, "dim_novedad")
 
 
 def dim_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_estado
+    return _publish(spark, source_dir, _wh(spark, source_dir).dim_estado, "dim_estado")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_fecha
+    return _publish(spark, source_dir, _wh(spark, source_dir).dim_fecha, "dim_fecha")
 
 
 def dim_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_hora
+    return _publish(spark, source_dir, _wh(spark, source_dir).dim_hora, "dim_hora")
 
 
 def fact_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).snapshot
+    return _publish(spark, source_dir, _wh(spark, source_dir).snapshot, "hecho_entrega_acumulado")
+
+
+def _stored_snapshot_fact(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    """Publish the snapshot, then build the hourly or daily fact from the stored copy."""
+    w = _wh(spark, source_dir)
+    stored = _publish(spark, source_dir, w.snapshot, "hecho_entrega_acumulado")
+    if kind == "hourly":
+        return _publish(spark, source_dir, facts.fact_hourly(stored, w.dim_cliente, w.dim_sede),
+                        "hecho_entrega_servicio_hora")
+    return _publish(spark, source_dir, facts.fact_daily(stored, w.dim_fecha, w.dim_cliente, w.dim_sede),
+                    "hecho_entrega_servicio_diaria")
 
 
 def fact_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).hourly("customer")
+    return _stored_snapshot_fact(spark, source_dir, "hourly")
 
 
 def fact_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).daily("customer")
+    return _stored_snapshot_fact(spark, source_dir, "daily")
 
 
 def fact_incident(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).incident("customer")
+    return _publish(spark, source_dir, _wh(spark, source_dir).incident("customer"), "hecho_novedades_servicio")
 
 
 def fact_hourly_own_branch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,7 +218,9 @@ def source_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_status_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.duplicate_status_rows(scan_table(spark, source_dir, "estado_servicio"))
+    """Repeated row ids; the extra copies are published apart from a log with each id once."""
+    return refresh.quarantine_copies(scan_table(spark, source_dir, "estado_servicio"),
+                                     warehouse_store(spark, source_dir))
 
 
 def late_status_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,8 +228,10 @@ def late_status_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def status_log_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate the log once; passing and rejected rows are published as two tables."""
     src = read_sources(spark, source_dir, ["estado_servicio", "servicio", "estado"])
-    return checks.clean_status_log(src["estado_servicio"], src["servicio"], src["estado"])
+    return refresh.publish_clean_log(src["estado_servicio"], src["servicio"], src["estado"],
+                                     warehouse_store(spark, source_dir))
 
 
 def customer_tax_id_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,3 +336,22 @@ def courier_distinct_customers_approx(spark: SparkSession, source_dir: str) -> D
 
 def daily_distinct_services_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.daily_distinct_services_approx(scan_table(spark, source_dir, "estado_servicio"))
+
+
+# Loading jobs ----------------------------------------------------------------------
+
+def source_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.source_extract(spark, source_dir, f"{warehouse_store(spark, source_dir).root}/_staging")
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.warehouse_refresh(spark, read_sources(spark, source_dir), warehouse_store(spark, source_dir))
+
+
+def dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.dimension_refresh(spark, read_sources(spark, source_dir), warehouse_store(spark, source_dir))
+
+
+def fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the facts against the dimensions already published for ``source_dir``."""
+    return refresh.fact_refresh(spark, read_sources(spark, source_dir), warehouse_store(spark, source_dir))

@@ -52,3 +52,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_root(spark: SparkSession, name: str = "estrella") -> str:
     """Default location for published tables: a folder in the session warehouse."""
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+
+
+def scratch_table_path(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared checkpoint folder for an intermediate table of this run."""
+    import uuid
+
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
