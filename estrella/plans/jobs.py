@@ -8,6 +8,7 @@ session's warehouse folder unless a ``root`` is given.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -355,3 +356,47 @@ def dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the facts against the dimensions already published for ``source_dir``."""
     return refresh.fact_refresh(spark, read_sources(spark, source_dir), warehouse_store(spark, source_dir))
+
+
+# Streams ----------------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
+    return f"{warehouse_store(spark, source_dir).root}/_streams/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def status_log_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the status log into clean and quarantine tables; return the clean table."""
+    from estrella.streaming import ingest
+
+    root = _stream_root(spark, source_dir, "ingest")
+    src = read_sources(spark, source_dir, ["servicio", "estado"])
+    ingest.ingest_status_log(spark, source_dir, src["servicio"], src["estado"], root)
+    return ingest.clean_table(spark, root)
+
+
+def snapshot_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the snapshot current from the status log read as a stream; return it."""
+    from estrella.streaming import snapshot as stream_snapshot
+
+    root = _stream_root(spark, source_dir, "snapshot")
+    stream_snapshot.start_empty(spark, root)
+    stream_snapshot.maintain_snapshot(spark, source_dir, scan_table(spark, source_dir, "servicio"), root)
+    return stream_snapshot.snapshot_table(spark, root)
+
+
+def incident_stream_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running counts per normalised incident description from the incident log as a stream."""
+    from estrella.streaming import incidents
+
+    root = _stream_root(spark, source_dir, "incidents")
+    incidents.count_incident_descriptions(spark, source_dir, root)
+    return incidents.counts_table(spark, root)
+
+
+def hourly_status_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status rows per event-time hour and code from the log as a stream, late rows left out."""
+    from estrella.streaming import hourly
+
+    root = _stream_root(spark, source_dir, "hourly")
+    hourly.count_status_hours(spark, source_dir, root)
+    return hourly.hourly_table(spark, root)

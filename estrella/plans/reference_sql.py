@@ -622,3 +622,52 @@ SELECT CAST(year(fecha_iniciado) AS INTEGER) AS anio, CAST(month(fecha_iniciado)
        CAST(count(fecha_cerrado) AS BIGINT) AS cerrados,
        CAST(count(*) FILTER (WHERE cantidad_novedades > 0) AS BIGINT) AS con_novedad
 FROM snapshot WHERE fecha_iniciado IS NOT NULL GROUP BY ALL ORDER BY anio, mes""")
+
+
+# Loading jobs and streams ---------------------------------------------------------------
+
+def _source_extract() -> str:
+    from estrella.sources.schemas import SOURCE_SCHEMAS
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS tabla, CAST(count(*) AS BIGINT) AS filas, CAST({len(s.fields)} AS INTEGER) AS columnas FROM {t}"
+        for t, s in SOURCE_SCHEMAS.items())
+
+
+SOURCE_EXTRACT_SQL = _source_extract()
+
+_FACT_SETS = (*BASE, _service_fact("hora", False), _service_fact("dia", False), _incident_fact(False))
+_DIM_COUNTS = [("dim_fecha", "dim_fecha"), ("dim_hora", "dim_hora"), ("dim_cliente", "dim_cliente"),
+               ("dim_mensajero", "dim_mensajero"), ("dim_sede", "dim_sede"), ("dim_novedad", "dim_novedad"),
+               ("dim_estado", "dim_estado")]
+_FACT_COUNTS = [("hecho_entrega_acumulado", "snapshot"), ("hecho_entrega_servicio_hora", "fact_hourly"),
+                ("hecho_entrega_servicio_diaria", "fact_daily"), ("hecho_novedades_servicio", "fact_incident")]
+
+
+def _counts(pairs) -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{t}' AS tabla, CAST(count(*) AS BIGINT) AS filas FROM {cte}"
+                                for t, cte in pairs)
+
+
+WAREHOUSE_REFRESH_SQL = with_ctes(*_FACT_SETS, body=_counts(_DIM_COUNTS + _FACT_COUNTS))
+DIMENSION_REFRESH_SQL = with_ctes(DIMENSION_CTES, body=_counts(_DIM_COUNTS))
+FACT_REFRESH_SQL = with_ctes(*_FACT_SETS, body=_counts(_FACT_COUNTS))
+
+STATUS_LOG_APPEND_SQL = "SELECT id, servicio_id, estado_id, fecha, hora, registrado FROM estado_servicio"
+
+_SNAPSHOT_BODY = ", ".join(
+    ["servicio_id"] + [f"fecha_{m}, hora_{m}" for m, _, _ in _MILESTONE_TS]
+    + [f"tiempo_{p}" for p in ["asignacion", "total_novedades", "recogida", "entrega", "cierre"]]
+    + ["cantidad_novedades"])
+
+SNAPSHOT_INCREMENTAL_MERGE_SQL = with_ctes(*BASE, body=f"SELECT {_SNAPSHOT_BODY} FROM snapshot")
+SNAPSHOT_STREAM_SQL = SNAPSHOT_INCREMENTAL_MERGE_SQL
+
+STATUS_LOG_STREAM_INGEST_SQL = ("SELECT id, servicio_id, estado_id, ts, registrado FROM (\n"
+                                + STATUS_LOG_CLEAN_SQL + "\n) c WHERE motivo IS NULL")
+
+INCIDENT_STREAM_FREQUENCY_SQL = INCIDENT_FREQUENCY_NORMALIZED_SQL
+
+HOURLY_STATUS_STREAM_SQL = with_ctes(_TIMED, body="""
+SELECT date_trunc('hour', ts) AS ventana_inicio, estado_id, CAST(count(*) AS BIGINT) AS filas
+FROM timed WHERE registrado <= date_trunc('hour', ts) + INTERVAL 1 HOUR + INTERVAL 48 HOUR
+GROUP BY ALL ORDER BY ventana_inicio, estado_id""")

@@ -180,24 +180,29 @@ def write_bucketed_snapshot(body: DataFrame, path: str, buckets: int = SNAPSHOT_
 
 
 def merge_snapshot(spark: SparkSession, increment: DataFrame, log_path: str, snapshot_path: str,
-                   servicio: DataFrame, buckets: int = SNAPSHOT_BUCKETS) -> None:
+                   servicio: DataFrame, buckets: int = SNAPSHOT_BUCKETS, batch_id: int | None = None) -> None:
     """Upsert the services touched by newly written status rows into the stored snapshot.
 
-    The increment is appended to the stored log; every touched service is
-    folded again from all of its log rows (so late rows and replayed copies
-    give exactly what a full rebuild gives), and only the hash buckets that
-    hold touched services are overwritten. Rerunning the same increment
+    The increment is added to the stored log (under ``batch=<batch_id>`` when a
+    batch id is given, so a replayed batch replaces itself); every touched
+    service is folded again from all of its log rows, so late rows and replayed
+    copies give exactly what a full rebuild gives; and only the hash buckets
+    that hold touched services are overwritten. Rerunning the same increment
     leaves the rows unchanged.
     """
-    columns = [f.name for f in SOURCE_SCHEMAS["estado_servicio"].fields]
-    load_append(increment.select(*columns), log_path)
-    log = spark.read.schema(SOURCE_SCHEMAS["estado_servicio"]).parquet(log_path)
+    log_schema = SOURCE_SCHEMAS["estado_servicio"]
+    columns = [f.name for f in log_schema.fields]
+    if batch_id is None:
+        load_append(increment.select(*columns), log_path)
+    else:
+        write_log_batch(increment.select(*columns), log_path, batch_id)
+    log = spark.read.schema(log_schema).parquet(log_path).select(*columns)
     touched = increment.select("servicio_id").distinct()
     touched_buckets = touched.select(_bucket("servicio_id", buckets).alias("bucket")).distinct()
     refolded = snapshot.snapshot_body(servicio.join(touched.withColumnRenamed("servicio_id", "id"), "id",
                                                     "left_semi"),
                                       log.join(touched, "servicio_id", "left_semi"))
-    stored = spark.read.parquet(snapshot_path)
+    stored = spark.read.schema(_bucketed_schema()).parquet(snapshot_path)
     kept = (stored.join(touched_buckets, "bucket", "left_semi")
             .join(touched, "servicio_id", "left_anti").drop("bucket"))
     rewritten = kept.unionByName(refolded).withColumn("bucket", _bucket("servicio_id", buckets))
@@ -208,5 +213,14 @@ def merge_snapshot(spark: SparkSession, increment: DataFrame, log_path: str, sna
      .partitionBy("bucket").parquet(snapshot_path))
 
 
+def write_log_batch(rows: DataFrame, log_path: str, batch_id: int) -> None:
+    (rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path))
+
+
+def _bucketed_schema() -> T.StructType:
+    return T.StructType(snapshot.SNAPSHOT_BODY_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+
+
 def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    return spark.read.parquet(snapshot_path).drop("bucket").select(*snapshot.SNAPSHOT_BODY)
+    return spark.read.schema(_bucketed_schema()).parquet(snapshot_path).select(*snapshot.SNAPSHOT_BODY)
