@@ -24,6 +24,23 @@ def idiv(a: Column, b: int) -> Column:
     return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b))
 
 
+def _div(a: Column, b: int) -> Column:
+    """Integer division of a non-negative long column."""
+    return F.call_function("div", a, F.lit(b))
+
+
+def _pad2(x: Column) -> Column:
+    """A value 0-99 as two digits."""
+    return F.lpad(x.cast("string"), 2, "0")
+
+
+def hms_text(total: Column) -> Column:
+    """Non-negative seconds as ``HH:MM:SS``; hours are unbounded and never truncated."""
+    hours = _div(total, 3600).cast("string")
+    return F.concat(F.when(F.length(hours) < 2, F.concat(F.lit("0"), hours)).otherwise(hours), F.lit(":"),
+                    _pad2(_div(total, 60) % 60), F.lit(":"), _pad2(total % 60))
+
+
 def valid_time_of_day(hora: Column) -> Column:
     return F.coalesce(hora.rlike(TIME_OF_DAY_PATTERN), F.lit(False))
 
@@ -53,12 +70,19 @@ def seconds_to_date(secs: Column) -> Column:
     return F.date_from_unix_date(idiv(secs, SECONDS_PER_DAY).cast("int"))
 
 
+def time_of_day(secs: Column) -> Column:
+    """Seconds since midnight of an epoch-seconds value."""
+    return F.pmod(secs, F.lit(SECONDS_PER_DAY))
+
+
+def clock_of_day(tod: Column) -> Column:
+    """``HH:MM:SS`` of a time of day in seconds (0-86399)."""
+    return F.concat(_pad2(_div(tod, 3600)), F.lit(":"), _pad2(_div(tod, 60) % 60), F.lit(":"), _pad2(tod % 60))
+
+
 def seconds_to_clock(secs: Column) -> Column:
     """``HH:MM:SS`` time of day of an epoch-seconds value."""
-    tod = F.pmod(secs, F.lit(SECONDS_PER_DAY))
-    return F.when(secs.isNotNull(),
-                  F.format_string("%02d:%02d:%02d", idiv(tod, 3600),
-                                  idiv(F.pmod(tod, F.lit(3600)), 60), F.pmod(tod, F.lit(60))))
+    return clock_of_day(time_of_day(secs))
 
 
 def seconds_to_hour(secs: Column) -> Column:
@@ -72,9 +96,7 @@ def seconds_to_ntz(secs: Column) -> Column:
 
 def duration_text(secs: Column) -> Column:
     """Seconds as ``HH:MM:SS`` with unbounded hours; a missing duration is ``00:00:00``."""
-    s = F.coalesce(secs, F.lit(0).cast("long"))
-    return F.format_string("%02d:%02d:%02d", idiv(s, 3600),
-                           idiv(F.pmod(s, F.lit(3600)), 60), F.pmod(s, F.lit(60)))
+    return hms_text(F.coalesce(secs, F.lit(0).cast("long")))
 
 
 def duration_seconds(text: Column) -> Column:

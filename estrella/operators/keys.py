@@ -2,15 +2,15 @@
 
 A global ``row_number()`` puts every row through one task, and
 ``monotonically_increasing_id()`` alone leaves gaps that depend on the
-partitioning. Here rows are range-partitioned on the natural key (Spark samples
-the key, so even a hot leading column is split by the following ones) and
-sorted within partitions; each row's partition and position are recorded as
-columns while the rows are written once, as Parquet, to the shared checkpoint
-folder. That written table cuts the lineage and fixes every row's place, so the
-per-partition counts and the final keys are computed from the same rows. The
-count table has one row per partition, so broadcasting it is bounded by the
-partition count. A row's key is its position plus the rows of all earlier
-partitions.
+partitioning. Here the input is first written once, as Parquet, to the shared
+checkpoint folder, which cuts the lineage so the upstream plan runs only once.
+The written rows are range-partitioned on the natural key (Spark samples the
+key from that cheap copy, so even a hot leading column is split by the
+following ones), sorted within partitions, and written again with each row's
+partition and position recorded as a column. Counts and keys are then computed
+from the same recorded rows: a row's key is its position plus the number of rows
+in all earlier partitions. The count table has one row per partition, so
+broadcasting it is bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -29,18 +29,17 @@ def surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str], start: int
                    num_partitions: int | None = None) -> DataFrame:
     """Add ``key``: consecutive integers from ``start`` in ``order_by`` order (NULLs first).
 
-    ``order_by`` should identify rows uniquely; otherwise tied rows still get
-    distinct keys, in the order the written table fixed.
+    ``order_by`` should identify rows uniquely; tied rows still get distinct,
+    consecutive keys, in the order the written table fixed.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
     path = scratch_table_path(spark, "surrogate-keys")
-    (df.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
-     .withColumn("_row", F.monotonically_increasing_id())
-     .write.parquet(path))
-    stored = spark.read.parquet(path)
-    tagged = (stored.withColumn("_part", F.shiftright("_row", _ROW_BITS))
+    df.write.parquet(f"{path}/input")
+    (spark.read.parquet(f"{path}/input").repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
+     .withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{path}/ordered"))
+    tagged = (spark.read.parquet(f"{path}/ordered").withColumn("_part", F.shiftright("_row", _ROW_BITS))
               .withColumn("_pos", F.col("_row") - F.shiftleft("_part", _ROW_BITS)))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -6,8 +6,9 @@ are range-partitioned on ``(group, order...)`` instead, which splits a hot group
 across partitions. ``lead`` then runs within each range partition, and the last
 row of a partition takes the first row of the following non-empty partition,
 read from a table with one row per partition (bounded by the partition count,
-so it is broadcast). The partitioned rows are written once to the shared
-checkpoint folder, tagged with their partition, so both passes agree.
+so it is broadcast). The input is written once to the shared checkpoint folder,
+so the upstream plan runs once, and the range-partitioned rows are written again
+tagged with their partition, so every later pass sees the same partitions.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ def with_next(df: DataFrame, group: str, order: Sequence[str], carry: Sequence[s
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *order]
     path = scratch_table_path(spark, "next-row")
-    (df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
-     .write.parquet(path))
-    stable = spark.read.parquet(path)
+    df.write.parquet(f"{path}/input")
+    (spark.read.parquet(f"{path}/input").repartitionByRange(n, *keys)
+     .withColumn("_part", F.spark_partition_id()).write.parquet(f"{path}/ranged"))
+    stable = spark.read.parquet(f"{path}/ranged")
     in_part = Window.partitionBy("_part").orderBy(*keys)
     fields = [group, *carry]
     with_lead = stable.select("*", F.lead(F.struct(*fields)).over(in_part).alias("_lead"))

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estrella.functions.clock import (duration_text, event_seconds, seconds_to_clock,
-                                      seconds_to_date, seconds_to_hour)
+from estrella.functions.clock import (clock_of_day, duration_text, event_seconds, seconds_to_date,
+                                      seconds_to_hour, time_of_day)
 from estrella.operators.conform import load_date_column
 from estrella.operators.keys import surrogate_keys
 from estrella.operators.lifecycle import fold_milestones
@@ -71,16 +71,22 @@ def phase_seconds() -> dict[str, Column]:
 
 
 def publish_milestones(folded: DataFrame) -> DataFrame:
-    """Milestone seconds and durations turned into the snapshot's published columns."""
+    """Milestone seconds and durations turned into the snapshot's published columns.
+
+    Times of day and durations are computed once in a first projection and
+    formatted in a second, which keeps the generated code small.
+    """
     durations = phase_seconds()
+    staged = folded.select(
+        "*", *[time_of_day(F.col(f"{m}_s")).alias(f"_tod_{m}") for m in SNAPSHOT_MILESTONES],
+        *[durations[p].alias(f"_d_{p}") for p in PHASES])
     cols = [F.col("servicio_id")]
     for m in SNAPSHOT_MILESTONES:
         cols += [seconds_to_date(F.col(f"{m}_s")).alias(f"fecha_{m}"),
-                 seconds_to_clock(F.col(f"{m}_s")).alias(f"hora_{m}")]
-    cols += [duration_text(durations[p]).alias(f"tiempo_{p}") for p in PHASES]
+                 clock_of_day(F.col(f"_tod_{m}")).alias(f"hora_{m}")]
+    cols += [duration_text(F.col(f"_d_{p}")).alias(f"tiempo_{p}") for p in PHASES]
     cols += [F.col("cantidad_novedades").cast("long").alias("cantidad_novedades")]
-    return folded.select(*cols, *[c for c in folded.columns if c not in ("servicio_id",
-                                                                         "cantidad_novedades")])
+    return staged.select(*cols, *[c for c in folded.columns if c not in ("servicio_id", "cantidad_novedades")])
 
 
 def service_milestones(servicio: DataFrame, estado_servicio: DataFrame) -> DataFrame:
