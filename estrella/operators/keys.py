@@ -26,18 +26,24 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33
 
 
 def surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str], start: int = 1,
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, cheap_input: bool = False) -> DataFrame:
     """Add ``key``: consecutive integers from ``start`` in ``order_by`` order (NULLs first).
 
     ``order_by`` should identify rows uniquely; tied rows still get distinct,
-    consecutive keys, in the order the written table fixed.
+    consecutive keys, in the order the written table fixed. ``cheap_input``
+    skips the first copy when ``df`` is a plain scan (or a scan with small
+    lookups) that costs no more to sample from than its copy would.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
     path = scratch_table_path(spark, "surrogate-keys")
-    df.write.parquet(f"{path}/input")
-    (spark.read.parquet(f"{path}/input").repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
+    if cheap_input:
+        source = df
+    else:
+        df.write.parquet(f"{path}/input")
+        source = spark.read.parquet(f"{path}/input")
+    (source.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
      .withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{path}/ordered"))
     tagged = (spark.read.parquet(f"{path}/ordered").withColumn("_part", F.shiftright("_row", _ROW_BITS))
               .withColumn("_pos", F.col("_row") - F.shiftleft("_part", _ROW_BITS)))

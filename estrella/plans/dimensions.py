@@ -57,7 +57,7 @@ def dim_customer(cliente: DataFrame, tipo_cliente: DataFrame, ciudad: DataFrame,
             .join(cities, cliente["ciudad_id"] == cities["_ciudad_id"], "left")
             .select("cliente_id", "nombre", "nit_cliente", "tipo_cliente", "sector", "email",
                     "telefono", "direccion", "nombre_contacto", "ciudad"))
-    return surrogate_keys(rows, "key_dim_cliente", ["cliente_id"]).withColumn(
+    return surrogate_keys(rows, "key_dim_cliente", ["cliente_id"], cheap_input=True).withColumn(
         "saved", load_date_column(load_date))
 
 
@@ -69,7 +69,7 @@ def dim_courier(mensajero: DataFrame, ciudad: DataFrame, load_date=None) -> Data
                     F.col("fecha_entrada").cast("date").alias("fecha_entrada"),
                     F.col("fecha_salida").cast("date").alias("fecha_salida"),
                     fill_unspecified(F.col("_ciudad")).alias("ciudad_operacion"), "activo"))
-    return surrogate_keys(rows, "key_dim_mensajero", ["mensajero_id"]).withColumn(
+    return surrogate_keys(rows, "key_dim_mensajero", ["mensajero_id"], cheap_input=True).withColumn(
         "saved", load_date_column(load_date))
 
 
@@ -85,14 +85,14 @@ def dim_branch(sede: DataFrame, ciudad: DataFrame, departamento: DataFrame,
             .join(deps, F.col("_dep_id") == deps["_dep_key"])
             .select("sede_id", F.col("nombre").alias("nombre_sede"),
                     F.col("direccion").alias("direccion_sede"), "ciudad_sede", "departamento_sede"))
-    return surrogate_keys(rows, "key_dim_sede", ["sede_id"]).withColumn(
+    return surrogate_keys(rows, "key_dim_sede", ["sede_id"], cheap_input=True).withColumn(
         "saved", load_date_column(load_date))
 
 
 def dim_incident(novedad_servicio: DataFrame, load_date=None) -> DataFrame:
     """One row per reported incident, text kept byte for byte; as large as the incident log."""
     rows = novedad_servicio.select(F.col("id").alias("novedad_id"), "tipo_novedad_id", "descripcion")
-    return surrogate_keys(rows, "key_dim_novedad", ["novedad_id"]).withColumn(
+    return surrogate_keys(rows, "key_dim_novedad", ["novedad_id"], cheap_input=True).withColumn(
         "saved", load_date_column(load_date))
 
 
@@ -100,7 +100,7 @@ def dim_status(estado: DataFrame, load_date=None) -> DataFrame:
     """Each status of the catalogue (codes only seen in the log are not added)."""
     rows = estado.select(F.col("id").alias("estado_id"), F.col("nombre").alias("nombre_estado"),
                          "descripcion")
-    return surrogate_keys(rows, "key_dim_estado", ["estado_id"]).withColumn(
+    return surrogate_keys(rows, "key_dim_estado", ["estado_id"], cheap_input=True).withColumn(
         "saved", load_date_column(load_date))
 
 

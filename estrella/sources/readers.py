@@ -46,10 +46,43 @@ def scan_table(spark: SparkSession, location: str, table: str,
     return spark.read.schema(schema).parquet(path)
 
 
+class LazySources(dict):
+    """Source tables of one Parquet folder, each checked and opened on first use."""
+
+    def __init__(self, spark: SparkSession, location: str, tables: Iterable[str]):
+        super().__init__()
+        self._spark, self._location, self._tables = spark, location, tuple(tables)
+
+    def __missing__(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            raise KeyError(table)
+        df = scan_table(self._spark, self._location, table)
+        self[table] = df
+        return df
+
+    def __iter__(self):
+        return iter(self._tables)
+
+    def keys(self):
+        return list(self._tables)
+
+    def items(self):
+        return [(t, self[t]) for t in self._tables]
+
+    def values(self):
+        return [self[t] for t in self._tables]
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+    def __contains__(self, table) -> bool:
+        return table in self._tables
+
+
 def read_sources(spark: SparkSession, location: str,
                  tables: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
-    """Read several source tables from one Parquet folder."""
-    return {t: scan_table(spark, location, t) for t in tables}
+    """Source tables of one Parquet folder; each is checked and opened when first used."""
+    return LazySources(spark, location, tables)
 
 
 def scan_table_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
