@@ -321,3 +321,95 @@ def daily_distinct_services_approx(estado_servicio: DataFrame, rsd: float = 0.00
             .agg(F.count(F.lit(1)).alias("filas"),
                  F.approx_count_distinct("servicio_id", rsd).alias("servicios_aprox"))
             .orderBy("fecha"))
+
+
+def customer_churn_monthly(milestones: DataFrame) -> DataFrame:
+    """Customers whose started services fall to zero in a month after a month with services.
+
+    One row per lapse: the first month without services, the services of the
+    month before, how many months the gap lasts (up to the last month of the
+    data when the customer never comes back) and whether the customer came back.
+    A month after the last month of the data is not a lapse. Services are first
+    counted per customer and month, so the window that finds a customer's next
+    active month runs over at most one row per month, however busy the customer.
+    """
+    started = milestones.where(F.col("cliente_id").isNotNull() & F.col("iniciado_s").isNotNull())
+    per_month = (started.select("cliente_id", _month_number(seconds_to_date(F.col("iniciado_s"))).alias("m"))
+                 .groupBy("cliente_id", "m").agg(F.count(F.lit(1)).alias("servicios")))
+    last = F.lit(per_month.agg(F.max("m")).first()[0]).cast("int")
+    following = F.lead("m").over(Window.partitionBy("cliente_id").orderBy("m"))
+    lapses = (per_month.withColumn("_next", following)
+              .where((F.col("m") < last) & (F.col("_next").isNull() | (F.col("_next") > F.col("m") + 1))))
+    idle = F.col("m") + 1
+    return (lapses.select(
+        "cliente_id", F.floor(idle / 12).cast("int").alias("anio"), (idle % 12 + 1).cast("int").alias("mes"),
+        F.col("servicios").cast("long").alias("servicios_mes_anterior"),
+        (F.coalesce(F.col("_next"), last + 1) - idle).cast("int").alias("meses_sin_servicios"),
+        F.col("_next").isNotNull().alias("regresa"))
+        .orderBy("anio", "mes", "cliente_id"))
+
+
+def courier_tenure_performance(milestones: DataFrame, mensajero: DataFrame) -> DataFrame:
+    """Assignment and delivery times by the courier's months of service.
+
+    A service's tenure is the number of calendar months from the month its
+    courier entered to the month the service started (0 is the entry month).
+    Services with no courier, no known entry date or a start before the entry
+    date are left out, as are zero and missing durations from the means. A
+    courier listed twice counts from its earliest entry date. Services are first
+    summed per courier and start day, so the join to the couriers carries one
+    row per courier and day, however busy a courier is.
+    """
+    asg = nonzero_seconds(F.col("tiempo_asignacion"))
+    dlv = nonzero_seconds(F.col("tiempo_entrega"))
+    per_day = (milestones.where(F.col("mensajero_id").isNotNull() & F.col("iniciado_s").isNotNull())
+               .groupBy("mensajero_id", seconds_to_date(F.col("iniciado_s")).alias("fecha"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum(asg).alias("sa"), F.count(asg).alias("ca"),
+                    F.sum(dlv).alias("sd"), F.count(dlv).alias("cd")))
+    entry = (mensajero.where(F.col("fecha_entrada").isNotNull())
+             .groupBy(F.col("id").alias("mensajero_id"))
+             .agg(F.min(F.col("fecha_entrada").cast("date")).alias("_entrada")))
+    joined = per_day.join(entry, "mensajero_id").where(F.col("fecha") >= F.col("_entrada"))
+    tenure = _month_number(F.col("fecha")) - _month_number(F.col("_entrada"))
+    per_tenure = joined.groupBy(tenure.alias("meses_antiguedad")).agg(
+        F.count_distinct("mensajero_id").alias("mensajeros"), F.sum("n").alias("n"),
+        F.sum("sa").alias("sa"), F.sum("ca").alias("ca"), F.sum("sd").alias("sd"), F.sum("cd").alias("cd"))
+
+    def mean_minutes(total: str, count: str) -> Column:
+        return F.try_divide(F.col(total).cast("double"), (F.col(count) * 60).cast("double"))
+
+    return (per_tenure.select(
+        F.col("meses_antiguedad").cast("int").alias("meses_antiguedad"),
+        F.col("mensajeros").cast("long").alias("mensajeros"), F.col("n").cast("long").alias("servicios"),
+        mean_minutes("sa", "ca").alias("promedio_minutos_asignacion"),
+        mean_minutes("sd", "cd").alias("promedio_minutos_entrega"))
+        .orderBy("meses_antiguedad"))
+
+
+DELIVERY_TARGET_SECONDS = 3600  # one hour from pick-up to delivery
+
+
+def branch_sla_breaches_daily(milestones: DataFrame, sede: DataFrame,
+                              target_seconds: int = DELIVERY_TARGET_SECONDS) -> DataFrame:
+    """Per branch and delivery day: deliveries measured and those slower than the target.
+
+    The branch is the one named on the service and the delivery phase runs from
+    pick-up to delivery, dated by the delivery. Services with no branch or no
+    measured delivery phase (missing or zero) are left out. Deliveries are
+    counted per branch and day before the branch names are joined, and a branch
+    listed twice takes its first name in sort order.
+    """
+    secs = nonzero_seconds(F.col("tiempo_entrega"))
+    rows = (milestones.where(F.col("sede_id").isNotNull())
+            .select("sede_id", F.col("fecha_entregado").alias("fecha"), secs.alias("s"))
+            .where(F.col("s").isNotNull()))
+    per_day = rows.groupBy("sede_id", "fecha").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("s") > F.lit(target_seconds)).alias("late"),
+        F.max("s").alias("slowest"))
+    names = sede.groupBy("sede_id").agg(F.min("nombre").alias("nombre_sede"))
+    return (per_day.join(names, "sede_id", "left").select(
+        "sede_id", "nombre_sede", "fecha", F.col("n").cast("long").alias("entregas"),
+        F.col("late").cast("long").alias("incumplidas"),
+        percent(F.col("late"), F.col("n")).alias("porcentaje_incumplidas"),
+        (F.col("slowest") / 60.0).alias("maximo_minutos"))
+        .orderBy("fecha", "sede_id"))

@@ -323,6 +323,20 @@ def branch_weekday_hour_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.branch_weekday_hour_load(_milestones(spark, source_dir))
 
 
+def customer_churn_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.customer_churn_monthly(_milestones(spark, source_dir))
+
+
+def courier_tenure_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.courier_tenure_performance(_milestones(spark, source_dir),
+                                               scan_table(spark, source_dir, "mensajero"))
+
+
+def branch_sla_breaches_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.branch_sla_breaches_daily(_milestones(spark, source_dir),
+                                              scan_table(spark, source_dir, "sede"))
+
+
 def incident_type_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.incident_type_monthly(scan_table(spark, source_dir, "novedad_servicio"))
 

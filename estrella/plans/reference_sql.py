@@ -603,6 +603,47 @@ SELECT m.id AS mensajero_id,
                  / (SELECT count(*) FROM servicio s WHERE s.mensajero_id = m.id) END AS tasa
 FROM mensajero m ORDER BY m.id"""
 
+CUSTOMER_CHURN_MONTHLY_SQL = with_ctes(*BASE, """
+pm AS (
+  SELECT cliente_id, year(t_iniciado) * 12 + month(t_iniciado) - 1 AS m, count(*) AS n
+  FROM svc WHERE cliente_id IS NOT NULL AND t_iniciado IS NOT NULL GROUP BY 1, 2
+),
+nx AS (
+  SELECT *, lead(m) OVER (PARTITION BY cliente_id ORDER BY m) AS nm, (SELECT max(m) FROM pm) AS last FROM pm
+)""", body="""
+SELECT cliente_id, CAST((m + 1) // 12 AS INTEGER) AS anio, CAST((m + 1) % 12 + 1 AS INTEGER) AS mes,
+       CAST(n AS BIGINT) AS servicios_mes_anterior,
+       CAST(coalesce(nm, last + 1) - (m + 1) AS INTEGER) AS meses_sin_servicios, nm IS NOT NULL AS regresa
+FROM nx WHERE m < last AND (nm IS NULL OR nm > m + 1) ORDER BY anio, mes, cliente_id""")
+
+COURIER_TENURE_PERFORMANCE_SQL = with_ctes(*BASE, """
+entry AS (SELECT id, min(fecha_entrada) AS entrada FROM mensajero WHERE fecha_entrada IS NOT NULL GROUP BY id),
+r AS (
+  SELECT v.mensajero_id, CAST(v.t_iniciado AS DATE) AS fecha, e.entrada,
+         NULLIF(v.d_asignacion, 0) AS a, NULLIF(v.d_entrega, 0) AS d
+  FROM svc v JOIN entry e ON e.id = v.mensajero_id
+  WHERE v.t_iniciado IS NOT NULL AND CAST(v.t_iniciado AS DATE) >= e.entrada
+)""", body="""
+SELECT CAST(year(fecha) * 12 + month(fecha) - year(entrada) * 12 - month(entrada) AS INTEGER) AS meses_antiguedad,
+       CAST(count(DISTINCT mensajero_id) AS BIGINT) AS mensajeros, CAST(count(*) AS BIGINT) AS servicios,
+       CASE WHEN count(a) > 0 THEN sum(a) / (count(a) * 60.0) END AS promedio_minutos_asignacion,
+       CASE WHEN count(d) > 0 THEN sum(d) / (count(d) * 60.0) END AS promedio_minutos_entrega
+FROM r GROUP BY 1 ORDER BY 1""")
+
+BRANCH_SLA_BREACHES_DAILY_SQL = with_ctes(*BASE, """
+names AS (SELECT sede_id, min(nombre) AS nombre_sede FROM sede GROUP BY sede_id),
+r AS (
+  SELECT s.sede_id, CAST(v.t_entregado AS DATE) AS fecha, v.d_entrega AS d
+  FROM svc v JOIN servicio s ON s.id = v.servicio_id
+  WHERE s.sede_id IS NOT NULL AND v.d_entrega IS NOT NULL AND v.d_entrega <> 0
+)""", body=f"""
+SELECT r.sede_id, n.nombre_sede, r.fecha, CAST(count(*) AS BIGINT) AS entregas,
+       CAST(count(*) FILTER (WHERE d > 3600) AS BIGINT) AS incumplidas,
+       {round2("100 * count(*) FILTER (WHERE d > 3600)", "count(*)")} AS porcentaje_incumplidas,
+       CAST(max(d) AS DOUBLE) / 60.0 AS maximo_minutos
+FROM r LEFT JOIN names n ON n.sede_id = r.sede_id
+GROUP BY r.sede_id, n.nombre_sede, r.fecha ORDER BY r.fecha, r.sede_id""")
+
 BRANCH_WEEKDAY_HOUR_LOAD_SQL = with_ctes(*BASE, body="""
 SELECT s.sede_id, CAST(isodow(v.t_iniciado) - 1 AS INTEGER) AS dia_semana, CAST(hour(v.t_iniciado) AS INTEGER) AS hora,
        CAST(count(*) AS BIGINT) AS servicios

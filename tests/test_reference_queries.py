@@ -51,6 +51,9 @@ CASES = [
     ("events_milestone_pivot", ref.EVENTS_MILESTONE_PIVOT_SQL),
     ("incident_frequency_normalized", ref.INCIDENT_FREQUENCY_NORMALIZED_SQL),
     ("courier_daily_workload", ref.COURIER_DAILY_WORKLOAD_SQL),
+    ("customer_churn_monthly", ref.CUSTOMER_CHURN_MONTHLY_SQL),
+    ("courier_tenure_performance", ref.COURIER_TENURE_PERFORMANCE_SQL),
+    ("branch_sla_breaches_daily", ref.BRANCH_SLA_BREACHES_DAILY_SQL),
     ("open_backlog_daily", ref.OPEN_BACKLOG_DAILY_SQL),
     ("status_dwell_time", ref.STATUS_DWELL_TIME_SQL),
     ("courier_incident_rate", ref.COURIER_INCIDENT_RATE_SQL),
@@ -66,7 +69,8 @@ def test_matches_reference(spark, sf01, name, sql):
 
 
 ODD_CASES = ["fact_snapshot", "fact_incident", "top_branch_own_branch", "incident_impact_iqr",
-             "status_log_clean", "duplicate_status_rows", "status_dwell_time", "repeated_states"]
+             "status_log_clean", "duplicate_status_rows", "status_dwell_time", "repeated_states",
+             "customer_churn_monthly", "courier_tenure_performance"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
