@@ -336,7 +336,7 @@ def customer_churn_monthly(milestones: DataFrame) -> DataFrame:
     started = milestones.where(F.col("cliente_id").isNotNull() & F.col("iniciado_s").isNotNull())
     per_month = (started.select("cliente_id", _month_number(seconds_to_date(F.col("iniciado_s"))).alias("m"))
                  .groupBy("cliente_id", "m").agg(F.count(F.lit(1)).alias("servicios")))
-    last = F.lit(per_month.agg(F.max("m")).first()[0]).cast("int")
+    last = per_month.agg(F.max("m")).scalar()
     following = F.lead("m").over(Window.partitionBy("cliente_id").orderBy("m"))
     lapses = (per_month.withColumn("_next", following)
               .where((F.col("m") < last) & (F.col("_next").isNull() | (F.col("_next") > F.col("m") + 1))))
