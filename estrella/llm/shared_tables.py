@@ -1,4 +1,4 @@
-"""Intermediate results that several later steps read."""
+"""Small helpers for tables that several steps of an operator share."""
 
 from __future__ import annotations
 
@@ -16,6 +16,12 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def without(df: DataFrame, *names: str) -> DataFrame:
+    """Leave out columns that an operator is about to add under the same name, in any case."""
+    taken = {n.lower() for n in names}
+    return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
+
+
 def parts_for(rows: int, per_part: int) -> int:
     """Number of parts that keeps each near ``per_part`` rows."""
     return max(1, -(-rows // per_part))
