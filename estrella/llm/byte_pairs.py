@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estrella.llm.shared_tables import without
 from estrella.llm.text_blocks import pieces
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -166,17 +167,18 @@ def default_rank_file() -> str:
 
 
 def _per_text(docs: DataFrame, text: str, added: str, make) -> DataFrame:
-    """Replace the text column by columns computed from each text; all others stay as they are."""
-    source = docs.select(*[c for c in docs.columns if c != text], F.col(text).cast("string").alias(text))
+    """Replace the text column, and any column named as an added one, by columns computed from each text."""
+    new = [part.split()[0] for part in added.split(", ")]
+    source = without(docs.withColumn("_text", F.col(text).cast("string")), text, *new)
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in source.schema.fields[:-1])
     types = [pa.int64() if part.split()[1] == "long" else pa.list_(pa.int32()) if "array" in part else
              pa.bool_() if "boolean" in part else pa.string() for part in added.split(", ")]
-    names = [*source.columns[:-1], *(part.split()[0] for part in added.split(", "))]
+    names = [*source.columns[:-1], *new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, text):
-                made = [make(x or "") for x in piece.column(text).to_pylist()]
+            for piece in pieces(batch, "_text"):
+                made = [make(x or "") for x in piece.column("_text").to_pylist()]
                 columns = zip(*made) if made else [[] for _ in types]
                 yield pa.RecordBatch.from_arrays(
                     [*piece.columns[:-1], *(pa.array(c, t) for c, t in zip(columns, types))], names=names)

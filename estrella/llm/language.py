@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from estrella.llm.shared_tables import without
 from estrella.llm.text_blocks import LOWER_ASCII, TextBlock, blocks
 
 UNKNOWN = "und"
@@ -123,9 +124,11 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row, from its whole text alone.
 
     Texts that are null or hold no letter get ``und`` and score 0, as do all texts when the
-    model knows no language. Ties go to the language first in the alphabet.
+    model knows no language. Ties go to the language first in the alphabet. Existing columns of
+    these names are replaced.
     """
     has_letter = F.coalesce(F.col(text).cast("string").rlike(r"\p{L}"), F.lit(False))
+    docs = without(docs, "lang_pred", "score")
     source = docs.select("*", has_letter.alias("_has_letter"))
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema.fields)
     columns = docs.columns

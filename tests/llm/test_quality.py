@@ -1,0 +1,43 @@
+import re
+from collections import Counter
+
+from estrella.llm.quality import clean_lines, document_verdicts
+
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
+
+def _counts(text):
+    words = WORD.findall(text)
+    windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    often, repeated = Counter(windows), set()
+    for i, w in enumerate(windows):
+        if often[w] > 1:
+            repeated.update(range(i, i + 5))
+    lines = [line for line in text.split("\n") if WORD.search(line)]
+    failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated), failed)
+
+
+def _found(r):
+    return tuple(r[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"))
+
+
+def test_documents(spark, sf01):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
+    rows = document_verdicts(spark, sf01).collect()
+    assert {r["doc_id"]: _found(r) for r in rows} == {i: _counts(t) for i, t in texts.items()}
+    assert not any(r["kept"] and r["base_failed"] for r in rows)
+    assert sum(r["kept"] for r in rows) > 0.7 * len(rows)
+
+
+def test_lines_are_removed_and_documents_rejected(spark):
+    prose = "One plain line of text that nobody would ever want to lose from here"
+    menu = "Home | About | News | Contact"
+    texts = [None, "", " \n\x0b", f"{prose}\n{menu}\nAll rights reserved.", "\n".join([prose, *[f"a{i} | b{i} | c{i} | d{i}" for i in range(9)]]),
+             "á é í\n" * 3 + "x", prose + "\n" + prose, "w " * 60_000]
+    table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, kept string")
+    rows = {r["doc_id"]: r for r in clean_lines(table).collect()}
+    assert {i: _found(r) for i, r in rows.items()} == {i: _counts(t or "") for i, t in enumerate(texts)}
+    assert rows[3]["kept"] and rows[3]["clean_text"].strip() == prose and rows[3]["n_failed_lines"] == 2
+    assert not rows[4]["kept"] and not rows[4]["base_failed"]
+    assert clean_lines(table.limit(0)).count() == 0
