@@ -166,3 +166,19 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = fit(*training_sample(docs.where(~held_out()).select("text", "lang")))
     rows = docs.select("doc_id", held_out().alias("held_out"), "text")
     return predict(rows, model).drop("text")
+
+
+def keep_identified(docs: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
+    """Documents in a language that the model knows; a missing label becomes the predicted one.
+
+    Learns from the labelled documents themselves. Texts that are null or hold no letter go. If no
+    document has a label, nothing can be learnt and all documents stay.
+    """
+    model = fit(*training_sample(docs, text, label))
+    if not model.languages:
+        return docs
+    names = docs.columns
+    plain = docs.toDF(*[f"c{i}" for i in range(len(names))])  # so that no name clashes with a prediction's
+    found = predict(plain, model, f"c{names.index(text)}").where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*[(F.coalesce(f"c{i}", "lang_pred") if name == label else F.col(f"c{i}")).alias(name)
+                          for i, name in enumerate(names)])

@@ -36,25 +36,47 @@ def spanning_links(count: int, linked: Linked) -> Iterator[tuple[int, int]]:
             left = left[~hit]
 
 
-def link_groups(rows: DataFrame, compare: Callable[[list[bytes]], Linked]) -> DataFrame:
-    """Spanning links (``a`` and ``b``, the smaller first) of every group of rows.
+def deal_groups(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each group (``key``) of two or more together, as ``key``, ``part``, ``id``, ``data``.
 
-    ``rows`` has ``key`` (the group), ``id`` and ``data``; ``compare`` takes the data of some rows
-    and returns their comparison. Groups beyond GROUP_ROWS are dealt into blocks, and each pair of
-    blocks becomes a group of its own: every two rows still meet, and no task holds more than two
-    blocks.
+    Groups beyond GROUP_ROWS are dealt into blocks, and each pair of blocks becomes a part of its
+    own: every two rows still meet, and no task holds more than two blocks.
     """
     size = rows.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     rows = rows.join(size, "key").withColumn("_blocks", F.ceil(F.col("n") / GROUP_ROWS).cast("int"))
     own = F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1),
                         lambda other: F.least(own, other) * F.col("_blocks") + F.greatest(own, other))
-    rows = rows.withColumn("part", F.explode(pairs)).select("key", "part", "id", "data")
+    return (rows.withColumn("part", F.explode(pairs)).select("key", "part", "id", "data")
+            .repartition("key", "part").sortWithinPartitions("key", "part"))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew so that none ends within a group."""
+    held: list[pa.RecordBatch] = []
+    ends = lambda batch, i: (batch.column("key")[i].as_py(), batch.column("part")[i].as_py())
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key, part = batch.column("key").to_numpy(), batch.column("part").to_numpy()
+        differs = np.flatnonzero((key != key[-1]) | (part != part[-1]))
+        last = int(differs[-1]) + 1 if len(differs) else 0
+        if last or held and ends(held[-1], -1) != ends(batch, 0):
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
 
-        def solve(table: pa.RecordBatch) -> pa.RecordBatch:
+def link_groups(rows: DataFrame, compare: Callable[[list[bytes]], Linked]) -> DataFrame:
+    """Spanning links (``a`` and ``b``, the smaller first) of every group of rows.
+
+    ``rows`` has ``key`` (the group), ``id`` and ``data``; ``compare`` takes the data of some rows
+    and returns their comparison.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
             key, part = table.column("key").to_numpy(), table.column("part").to_numpy()
             ids, data = table.column("id").to_numpy(), table.column("data")
             starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (part[1:] != part[:-1])]))
@@ -65,30 +87,9 @@ def link_groups(rows: DataFrame, compare: Callable[[list[bytes]], Linked]) -> Da
                     found += [(ids[a + x], ids[a + y]) for x, y in spanning_links(b - a, linked)]
             pair = np.array(found, np.int64).reshape(-1, 2)
             pair = np.unique(np.sort(pair[pair[:, 0] != pair[:, 1]], axis=1), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1])], names=["a", "b"])
-
-        def joined() -> pa.RecordBatch:
-            return pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            # The last group of a batch may go on in the next one.
-            key, part = batch.column("key").to_numpy(), batch.column("part").to_numpy()
-            differs = np.flatnonzero((key != key[-1]) | (part != part[-1]))
-            last = int(differs[-1]) + 1 if len(differs) else 0
-            if held and (last or (held[-1].column("key")[-1].as_py(), held[-1].column("part")[-1].as_py()) != (key[0], part[0])):
-                held.append(batch.slice(0, last))
-                yield solve(joined())
-                held = []
-            elif last:
-                yield solve(batch.slice(0, last))
-            held.append(batch.slice(last))
-        if held:
-            yield solve(joined())
-
-    return (rows.repartition("key", "part").sortWithinPartitions("key", "part")
-            .mapInArrow(run, "a long, b long").distinct())
+            yield pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1])], names=["a", "b"])
+
+    return deal_groups(rows).mapInArrow(run, "a long, b long").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
