@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,11 @@ def load_date_column(load_date: _dt.date | str | None = None) -> Column:
     return F.lit(load_date).cast("date")
 
 
+def today(spark: SparkSession) -> _dt.date:
+    """The session's current date, to be used for a whole run."""
+    return spark.range(1).select(F.current_date().alias("d")).first()["d"]
+
+
 def load_stamp(df: DataFrame, load_date: _dt.date | str | None = None,
                column: str = "saved") -> DataFrame:
     """Add the load date as ``saved``."""

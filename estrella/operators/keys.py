@@ -25,6 +25,11 @@ from estrella.session import scratch_table_path
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
+def without_key(df: DataFrame, key: str) -> DataFrame:
+    """An empty key column, for rows that are only counted and never stored."""
+    return df.withColumn(key, F.lit(None).cast("long"))
+
+
 def surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str], start: int = 1,
                    num_partitions: int | None = None, cheap_input: bool = False) -> DataFrame:
     """Add ``key``: consecutive integers from ``start`` in ``order_by`` order (NULLs first).

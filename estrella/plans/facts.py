@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from estrella.operators.analytics import grain_count
 from estrella.operators.conform import load_date_column
-from estrella.operators.keys import surrogate_keys
+from estrella.operators.keys import surrogate_keys, without_key
 from estrella.operators.lookup import dimension_lookup
 
 HOURLY_GRAIN = ["key_dim_fecha", "key_dim_cliente", "key_dim_sede", "key_dim_mensajero",
@@ -52,34 +52,36 @@ def _with_branch(rows: DataFrame, dim_cliente: DataFrame, dim_sede: DataFrame, r
 
 def fact_hourly(snapshot: DataFrame, dim_cliente: DataFrame, dim_sede: DataFrame,
                 load_date=None, rule: str = "customer",
-                servicio: DataFrame | None = None) -> DataFrame:
+                servicio: DataFrame | None = None, numbered: bool = True) -> DataFrame:
     """``hecho_entrega_servicio_hora``: started services counted per hourly grain."""
     started = snapshot.where(F.col("hora_iniciado").isNotNull()).select(
         "servicio_id", "key_dim_fecha", "key_dim_cliente", "key_dim_mensajero", "key_dim_hora")
     counted = grain_count(_with_branch(started, dim_cliente, dim_sede, rule, servicio),
                           HOURLY_GRAIN, "cantidad_servicios")
-    keyed = surrogate_keys(counted, "key_hecho_entrega_servicio_hora", ["servicio_id"] + HOURLY_GRAIN[:-1])
+    keyed = without_key(counted, "key_hecho_entrega_servicio_hora") if not numbered else surrogate_keys(
+        counted, "key_hecho_entrega_servicio_hora", ["servicio_id"] + HOURLY_GRAIN[:-1])
     return keyed.select("key_hecho_entrega_servicio_hora", *HOURLY_GRAIN, "cantidad_servicios",
                         load_date_column(load_date).alias("saved"))
 
 
 def fact_daily(snapshot: DataFrame, dim_fecha: DataFrame, dim_cliente: DataFrame,
                dim_sede: DataFrame, load_date=None, rule: str = "customer",
-               servicio: DataFrame | None = None) -> DataFrame:
+               servicio: DataFrame | None = None, numbered: bool = True) -> DataFrame:
     """``hecho_entrega_servicio_diaria``: started services in the calendar, per daily grain."""
     in_calendar = (snapshot.where(F.col("fecha_iniciado").isNotNull())
                    .select("servicio_id", "key_dim_fecha", "key_dim_cliente", "key_dim_mensajero")
                    .join(F.broadcast(dim_fecha.select("key_dim_fecha")), "key_dim_fecha", "left_semi"))
     counted = grain_count(_with_branch(in_calendar, dim_cliente, dim_sede, rule, servicio),
                           DAILY_GRAIN, "cantidad_servicios_dia")
-    keyed = surrogate_keys(counted, "key_hecho_entrega_servicio_diaria", ["servicio_id"] + DAILY_GRAIN[:-1])
+    keyed = without_key(counted, "key_hecho_entrega_servicio_diaria") if not numbered else surrogate_keys(
+        counted, "key_hecho_entrega_servicio_diaria", ["servicio_id"] + DAILY_GRAIN[:-1])
     return keyed.select("key_hecho_entrega_servicio_diaria", *DAILY_GRAIN, "cantidad_servicios_dia",
                         load_date_column(load_date).alias("saved"))
 
 
 def fact_incident(novedad_servicio: DataFrame, servicio: DataFrame, dim_fecha: DataFrame,
                   dim_cliente: DataFrame, dim_novedad: DataFrame, load_date=None,
-                  rule: str = "customer") -> DataFrame:
+                  rule: str = "customer", numbered: bool = True) -> DataFrame:
     """``hecho_novedades_servicio``: incidents paired with services, with their keys.
 
     Under the customer rule the service's customer id equals the incident id, so
@@ -107,7 +109,7 @@ def fact_incident(novedad_servicio: DataFrame, servicio: DataFrame, dim_fecha: D
         order = ["novedad_id"]
     else:
         raise ValueError(f"unknown incident rule {rule!r}")
-    keyed = surrogate_keys(pairs.select(*order, "key_dim_fecha", "key_dim_cliente", "key_dim_novedad",
-                                        "fecha_hora_novedad", "descripcion"),
-                           "key_hecho_novedades_servicio", order)
+    key = "key_hecho_novedades_servicio"
+    rows = pairs.select(*order, "key_dim_fecha", "key_dim_cliente", "key_dim_novedad", "fecha_hora_novedad", "descripcion")
+    keyed = surrogate_keys(rows, key, order) if numbered else without_key(rows, key)
     return keyed.withColumn("saved", load_date_column(load_date)).select(*INCIDENT_COLUMNS)

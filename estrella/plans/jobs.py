@@ -24,6 +24,11 @@ def _wh(spark: SparkSession, source_dir: str, load_date=None) -> CourierWarehous
     return CourierWarehouse.from_folder(spark, source_dir, load_date)
 
 
+def _report_wh(spark: SparkSession, source_dir: str) -> CourierWarehouse:
+    """Facts for a report: read once, never stored, and without keys of their own."""
+    return CourierWarehouse.from_folder(spark, source_dir, numbered=False)
+
+
 def warehouse_store(spark: SparkSession, source_dir: str) -> TableStore:
     """The table store for warehouses built from ``source_dir``, in the session warehouse."""
     slug = re.sub(r"[^A-Za-z0-9_.-]+", "_", source_dir.strip("/"))
@@ -34,24 +39,24 @@ def _publish(spark: SparkSession, source_dir: str, df: DataFrame, table: str) ->
     return warehouse_store(spark, source_dir).replace(df, table)
 
 
-def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, source_dir, _wh(spark, source_dir).dim_cliente, "dim_cliente")
+def dim_customer(spark: SparkSession, source_dir: str, load_date=None) -> DataFrame:
+    return _publish(spark, source_dir, _wh(spark, source_dir, load_date).dim_cliente, "dim_cliente")
 
 
-def dim_courier(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, source_dir, _wh(spark, source_dir).dim_mensajero, "dim_mensajero")
+def dim_courier(spark: SparkSession, source_dir: str, load_date=None) -> DataFrame:
+    return _publish(spark, source_dir, _wh(spark, source_dir, load_date).dim_mensajero, "dim_mensajero")
 
 
-def dim_branch(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, source_dir, _wh(spark, source_dir).dim_sede, "dim_sede")
+def dim_branch(spark: SparkSession, source_dir: str, load_date=None) -> DataFrame:
+    return _publish(spark, source_dir, _wh(spark, source_dir, load_date).dim_sede, "dim_sede")
 
 
-def dim_incident(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, source_dir, _wh(spark, source_dir).dim_novedad, "dim_novedad")
+def dim_incident(spark: SparkSession, source_dir: str, load_date=None) -> DataFrame:
+    return _publish(spark, source_dir, _wh(spark, source_dir, load_date).dim_novedad, "dim_novedad")
 
 
-def dim_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, source_dir, _wh(spark, source_dir).dim_estado, "dim_estado")
+def dim_status(spark: SparkSession, source_dir: str, load_date=None) -> DataFrame:
+    return _publish(spark, source_dir, _wh(spark, source_dir, load_date).dim_estado, "dim_estado")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,8 +67,8 @@ def dim_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(spark, source_dir, _wh(spark, source_dir).dim_hora, "dim_hora")
 
 
-def fact_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _publish(spark, source_dir, _wh(spark, source_dir).snapshot, "hecho_entrega_acumulado")
+def fact_snapshot(spark: SparkSession, source_dir: str, load_date=None) -> DataFrame:
+    return _publish(spark, source_dir, _wh(spark, source_dir, load_date).snapshot, "hecho_entrega_acumulado")
 
 
 def _stored_snapshot_fact(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
@@ -102,69 +107,69 @@ def fact_incident_own_service(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def monthly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
+    w = _report_wh(spark, source_dir)
     return reports.monthly_demand(w.daily(), w.dim_fecha)
 
 
 def weekday_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
+    w = _report_wh(spark, source_dir)
     return reports.weekday_demand(w.daily(), w.dim_fecha)
 
 
 def hourly_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
+    w = _report_wh(spark, source_dir)
     return reports.hourly_load(w.hourly(), w.dim_hora)
 
 
 def customer_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
+    w = _report_wh(spark, source_dir)
     return reports.customer_monthly(w.hourly(), w.dim_fecha, w.dim_cliente)
 
 
 def courier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
+    w = _report_wh(spark, source_dir)
     return reports.courier_scorecard(w.snapshot, w.dim_mensajero)
 
 
 def top_branch_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
+    w = _report_wh(spark, source_dir)
     return reports.top_branch_per_customer(w.hourly(), w.dim_cliente, w.dim_sede)
 
 
 def top_branch_own_branch(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
+    w = _report_wh(spark, source_dir)
     return reports.top_branch_per_customer(w.hourly("own"), w.dim_cliente, w.dim_sede)
 
 
 def cycle_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.cycle_time(_wh(spark, source_dir).snapshot)
+    return reports.cycle_time(_body(spark, source_dir))
 
 
 def phase_bottleneck(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.phase_bottleneck(_wh(spark, source_dir).snapshot)
+    return reports.phase_bottleneck(_body(spark, source_dir))
 
 
 def incident_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
+    w = _report_wh(spark, source_dir)
     return reports.incident_frequency(w.incident(), w.dim_novedad)
 
 
 def incident_frequency_own_service(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
+    w = _report_wh(spark, source_dir)
     return reports.incident_frequency(w.incident("own"), w.dim_novedad)
 
 
 def customer_branch_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
+    w = _report_wh(spark, source_dir)
     return reports.customer_branch_volume(w.daily(), w.dim_cliente, w.dim_sede)
 
 
 def incident_impact_iqr(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.incident_impact_iqr(_wh(spark, source_dir).snapshot)
+    return reports.incident_impact_iqr(_body(spark, source_dir))
 
 
 def weekday_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
+    w = _report_wh(spark, source_dir)
     return reports.weekday_reconciliation(w.daily(), w.dim_fecha)
 
 
@@ -224,8 +229,8 @@ def duplicate_status_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                                      warehouse_store(spark, source_dir))
 
 
-def late_status_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.late_status_rows(scan_table(spark, source_dir, "estado_servicio"))
+def late_status_rows(spark: SparkSession, source_dir: str, limite_horas: float = 24) -> DataFrame:
+    return checks.late_status_rows(scan_table(spark, source_dir, "estado_servicio"), limite_horas)
 
 
 def status_log_clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,7 +272,7 @@ def city_monthly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_type_cycle_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
+    w = _report_wh(spark, source_dir)
     return insights.customer_type_cycle_time(w.snapshot, w.dim_cliente)
 
 
@@ -288,7 +293,7 @@ def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def city_courier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
+    w = _report_wh(spark, source_dir)
     return insights.city_courier_performance(w.snapshot, w.dim_mensajero)
 
 
@@ -359,17 +364,20 @@ def source_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.source_extract(spark, source_dir, f"{warehouse_store(spark, source_dir).root}/_staging")
 
 
-def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.warehouse_refresh(spark, read_sources(spark, source_dir), warehouse_store(spark, source_dir))
+def warehouse_refresh(spark: SparkSession, source_dir: str, load_date=None) -> DataFrame:
+    return refresh.warehouse_refresh(spark, read_sources(spark, source_dir), warehouse_store(spark, source_dir),
+                                     load_date)
 
 
-def dimension_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.dimension_refresh(spark, read_sources(spark, source_dir), warehouse_store(spark, source_dir))
+def dimension_refresh(spark: SparkSession, source_dir: str, load_date=None) -> DataFrame:
+    return refresh.dimension_refresh(spark, read_sources(spark, source_dir), warehouse_store(spark, source_dir),
+                                     load_date)
 
 
-def fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_refresh(spark: SparkSession, source_dir: str, load_date=None) -> DataFrame:
     """Rebuild the facts against the dimensions already published for ``source_dir``."""
-    return refresh.fact_refresh(spark, read_sources(spark, source_dir), warehouse_store(spark, source_dir))
+    return refresh.fact_refresh(spark, read_sources(spark, source_dir), warehouse_store(spark, source_dir),
+                                     load_date)
 
 
 # Streams ----------------------------------------------------------------------------

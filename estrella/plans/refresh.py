@@ -8,13 +8,13 @@ previously published tables readable, and rerunning it rebuilds the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estrella.operators.conform import today
 from estrella.plans import checks, dimensions, facts, snapshot
 from estrella.plans.model import DIMENSIONS, FACTS, WAREHOUSE_TABLES
-from estrella.session import scratch_table_path
 from estrella.sources.readers import scan_table
 from estrella.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from estrella.sources.sinks import TableStore, load_append, load_replace, new_version
@@ -90,7 +90,7 @@ def _stage_facts(spark, src, dims: dict[str, DataFrame], store: TableStore, vers
 def warehouse_refresh(spark: SparkSession, src: dict[str, DataFrame], store: TableStore,
                       load_date=None) -> DataFrame:
     """Rebuild all eleven tables from the sources, validate them, then publish them together."""
-    version = new_version()
+    version, load_date = new_version(), load_date or today(spark)
     paths = _stage_dimensions(spark, src, store, version, load_date)
     dims = {name: spark.read.parquet(path) for name, path in paths.items()}
     paths.update(_stage_facts(spark, src, dims, store, version, load_date))
@@ -102,7 +102,7 @@ def warehouse_refresh(spark: SparkSession, src: dict[str, DataFrame], store: Tab
 def dimension_refresh(spark: SparkSession, src: dict[str, DataFrame], store: TableStore,
                       load_date=None) -> DataFrame:
     """Rebuild and publish only the seven dimensions."""
-    version = new_version()
+    version, load_date = new_version(), load_date or today(spark)
     paths = _stage_dimensions(spark, src, store, version, load_date)
     staged = {name: spark.read.parquet(path) for name, path in paths.items()}
     _validate(staged, only=DIMENSIONS)
@@ -122,7 +122,7 @@ def fact_refresh(spark: SparkSession, src: dict[str, DataFrame], store: TableSto
     if missing:
         raise MissingDimensions(f"cannot build facts, dimensions not published: {', '.join(missing)}")
     dims = {d: spark.read.parquet(published[d]) for d in DIMENSIONS}
-    version = new_version()
+    version, load_date = new_version(), load_date or today(spark)
     paths = _stage_facts(spark, src, dims, store, version, load_date)
     _validate({**dims, **{name: spark.read.parquet(path) for name, path in paths.items()}}, only=FACTS)
     store.publish(paths, version)
@@ -169,58 +169,70 @@ def publish_clean_log(estado_servicio: DataFrame, servicio: DataFrame, estado: D
 SNAPSHOT_BUCKETS = 64
 
 
-def _bucket(col: str = "servicio_id", buckets: int = SNAPSHOT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _bucket(buckets: int = SNAPSHOT_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64("servicio_id"), F.lit(buckets)).cast("int")
+
+
+def _write_buckets(body: DataFrame, path: str, touched: list[int], buckets: int) -> None:
+    """Write a new version of the touched buckets, then make it current with one small commit."""
+    version = new_version()
+    (body.withColumn("bucket", _bucket(buckets)).repartition("bucket")
+     .write.partitionBy("bucket").parquet(f"{path}/version={version}"))
+    rows = body.sparkSession.createDataFrame([(b, version) for b in touched], "bucket int, current string")
+    rows.coalesce(1).write.parquet(f"{path}/_commits/commit={version}")
 
 
 def write_bucketed_snapshot(body: DataFrame, path: str, buckets: int = SNAPSHOT_BUCKETS) -> None:
     """Store snapshot rows in hash buckets of the service id, so merges rewrite only touched buckets."""
-    body.withColumn("bucket", _bucket("servicio_id", buckets)).write.mode("overwrite") \
-        .partitionBy("bucket").parquet(path)
+    _write_buckets(body, path, list(range(buckets)), buckets)
 
 
 def merge_snapshot(spark: SparkSession, increment: DataFrame, log_path: str, snapshot_path: str,
-                   servicio: DataFrame, buckets: int = SNAPSHOT_BUCKETS, batch_id: int | None = None) -> None:
+                   servicio: DataFrame, batch_id: int, buckets: int = SNAPSHOT_BUCKETS) -> None:
     """Upsert the services touched by newly written status rows into the stored snapshot.
 
-    The increment is added to the stored log (under ``batch=<batch_id>`` when a
-    batch id is given, so a replayed batch replaces itself); every touched
-    service is folded again from all of its log rows, so late rows and replayed
-    copies give exactly what a full rebuild gives; and only the hash buckets
-    that hold touched services are overwritten. Rerunning the same increment
-    leaves the rows unchanged.
+    The increment is stored in the log under its batch id, so a replayed batch replaces itself.
+    Every touched service is folded again from all of its log rows: late rows and copies give
+    exactly what a full rebuild gives. Only the hash buckets that hold touched services are read,
+    in the log and in the snapshot. They are written as new versions, which one commit makes
+    current; a merge that stops before it leaves the old rows readable and can be run again.
     """
-    log_schema = SOURCE_SCHEMAS["estado_servicio"]
-    columns = [f.name for f in log_schema.fields]
-    if batch_id is None:
-        load_append(increment.select(*columns), log_path)
-    else:
-        write_log_batch(increment.select(*columns), log_path, batch_id)
-    log = spark.read.schema(log_schema).parquet(log_path).select(*columns)
-    touched = increment.select("servicio_id").distinct()
-    touched_buckets = touched.select(_bucket("servicio_id", buckets).alias("bucket")).distinct()
-    refolded = snapshot.snapshot_body(servicio.join(touched.withColumnRenamed("servicio_id", "id"), "id",
-                                                    "left_semi"),
-                                      log.join(touched, "servicio_id", "left_semi"))
-    stored = spark.read.schema(_bucketed_schema()).parquet(snapshot_path)
-    kept = (stored.join(touched_buckets, "bucket", "left_semi")
-            .join(touched, "servicio_id", "left_anti").drop("bucket"))
-    rewritten = kept.unionByName(refolded).withColumn("bucket", _bucket("servicio_id", buckets))
-    # The rows are read from the folder they replace: write them aside first.
-    staged = scratch_table_path(spark, "snapshot-merge")
-    rewritten.write.parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(snapshot_path))
-
-
-def write_log_batch(rows: DataFrame, log_path: str, batch_id: int) -> None:
-    (rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path))
-
-
-def _bucketed_schema() -> T.StructType:
-    return T.StructType(snapshot.SNAPSHOT_BODY_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+    columns = [f.name for f in SOURCE_SCHEMAS["estado_servicio"].fields]
+    write_log_batch(increment.select(*columns), log_path, batch_id, buckets)
+    added = _read_log(spark, log_path).where(F.col("batch") == batch_id)
+    touched = added.select("servicio_id").distinct()
+    hit = sorted(r["bucket"] for r in added.select("bucket").distinct().collect())  # at most ``buckets`` numbers
+    if not hit:
+        return
+    log = _read_log(spark, log_path).where(F.col("bucket").isin(hit))
+    refolded = snapshot.snapshot_body(
+        servicio.join(touched.withColumnRenamed("servicio_id", "id"), "id", "left_semi"),
+        log.select(*columns).join(touched, "servicio_id", "left_semi"))
+    kept = _current_rows(spark, snapshot_path).where(F.col("bucket").isin(hit)).join(touched, "servicio_id", "left_anti")
+    _write_buckets(kept.drop("bucket").unionByName(refolded), snapshot_path, hit, buckets)
+
+
+def write_log_batch(rows: DataFrame, log_path: str, batch_id: int, buckets: int = SNAPSHOT_BUCKETS) -> None:
+    """Store log rows under their batch id, in the buckets of their services."""
+    (rows.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("bucket", F.coalesce(_bucket(buckets), F.lit(0)))
+     .repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "bucket").parquet(log_path))
+
+
+def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    stored = T.StructType([T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())])
+    return spark.read.schema(T.StructType(SOURCE_SCHEMAS["estado_servicio"].fields + stored.fields)).parquet(log_path)
+
+
+def _current_rows(spark: SparkSession, snapshot_path: str) -> DataFrame:
+    """Rows of each bucket's current version."""
+    commits = spark.read.schema("bucket int, current string").parquet(f"{snapshot_path}/_commits")
+    current = commits.groupBy("bucket").agg(F.max("current").alias("version"))
+    schema = T.StructType(snapshot.SNAPSHOT_BODY_SCHEMA.fields + [T.StructField("version", T.StringType()),
+                                                                  T.StructField("bucket", T.IntegerType())])
+    return (spark.read.schema(schema).parquet(snapshot_path)
+            .join(F.broadcast(current), ["bucket", "version"], "left_semi").drop("version"))  # one row per bucket
 
 
 def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    return spark.read.schema(_bucketed_schema()).parquet(snapshot_path).select(*snapshot.SNAPSHOT_BODY)
+    return _current_rows(spark, snapshot_path).select(*snapshot.SNAPSHOT_BODY)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from estrella.functions.clock import event_seconds, nonzero_seconds
 from estrella.functions.labels import month_name, weekday_name
 from estrella.functions.numeric import percent, round_ratio, share_text
-from estrella.operators.analytics import exact_percentile, top_per_group, total_over, upper_fence_trim
+from estrella.operators.analytics import exact_percentile, total_over, upper_fence_trim
 from estrella.plans.model import REPORT_PHASES
 
 
@@ -107,8 +107,11 @@ def _top_branch(fact_hourly: DataFrame, dim_cliente: DataFrame, dim_sede: DataFr
             .join(dim_sede.select("key_dim_sede", "sede_id", "nombre_sede"), "key_dim_sede")
             .groupBy("cliente_id", "nombre", "sede_id", "nombre_sede")
             .agg(F.sum("n").alias("servicios_en_sede")))
-    rows = rows.withColumn("total_servicios_cliente", total_over("servicios_en_sede", ["cliente_id"]))
-    top = top_per_group(rows, ["cliente_id"], [F.desc("servicios_en_sede")], keep_ties=True)
+    # Sums and maxima are aggregated in part before they meet, so a customer with very many branches is no burden.
+    best = rows.groupBy("cliente_id").agg(F.sum("servicios_en_sede").alias("total_servicios_cliente"),
+                                          F.max("servicios_en_sede").alias("servicios_en_sede"))
+    top = rows.join(best, (rows["cliente_id"].eqNullSafe(best["cliente_id"]))
+                    & (rows["servicios_en_sede"] == best["servicios_en_sede"])).select(rows["*"], "total_servicios_cliente")
     return (top.select(
         "cliente_id", F.col("nombre").alias("nombre_cliente"), "sede_id", "nombre_sede",
         F.col("servicios_en_sede").cast("long").alias("servicios_en_sede"),

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from estrella.functions.clock import (clock_of_day, duration_text, event_seconds, seconds_to_date,
                                       seconds_to_hour, time_of_day)
 from estrella.operators.conform import load_date_column
-from estrella.operators.keys import surrogate_keys
+from estrella.operators.keys import surrogate_keys, without_key
 from estrella.operators.lifecycle import fold_milestones
 from estrella.operators.lookup import dimension_lookup
 from estrella.plans.model import INCIDENT, LIFECYCLE_CODES, MILESTONES, PHASES, SNAPSHOT_MILESTONES
@@ -119,7 +119,7 @@ def snapshot_lookups(milestones: DataFrame, dim_fecha: DataFrame, dim_cliente: D
 
 def fact_snapshot(servicio: DataFrame, estado_servicio: DataFrame, dim_fecha: DataFrame,
                   dim_cliente: DataFrame, dim_mensajero: DataFrame, dim_hora: DataFrame,
-                  load_date=None) -> DataFrame:
+                  load_date=None, numbered: bool = True) -> DataFrame:
     """The accumulating snapshot ``hecho_entrega_acumulado``.
 
     Date and hour keys come from the started milestone; customer and courier
@@ -128,8 +128,9 @@ def fact_snapshot(servicio: DataFrame, estado_servicio: DataFrame, dim_fecha: Da
     """
     looked_up = snapshot_lookups(service_milestones(servicio, estado_servicio),
                                  dim_fecha, dim_cliente, dim_mensajero, dim_hora)[-1]
-    keyed = surrogate_keys(looked_up.select(*SNAPSHOT_COLUMNS[1:-1]),
-                           "key_hecho_entrega_acumulado", ["servicio_id"])
+    rows = looked_up.select(*SNAPSHOT_COLUMNS[1:-1])
+    keyed = (surrogate_keys(rows, "key_hecho_entrega_acumulado", ["servicio_id"]) if numbered
+             else without_key(rows, "key_hecho_entrega_acumulado"))
     return keyed.withColumn("saved", load_date_column(load_date)).select(*SNAPSHOT_COLUMNS)
 
 

@@ -11,21 +11,25 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estrella.operators.conform import today
 from estrella.plans import dimensions, facts, snapshot
 from estrella.sources.readers import read_sources
 from estrella.sources.schemas import SOURCE_TABLES
 
 
 class CourierWarehouse:
-    def __init__(self, spark: SparkSession, sources: dict[str, DataFrame], load_date=None):
+    def __init__(self, spark: SparkSession, sources: dict[str, DataFrame], load_date=None,
+                 numbered: bool = True):
         self.spark = spark
         self.src = sources
-        self.load_date = load_date
+        # One date for all tables, also when a run goes on past midnight.
+        self.load_date = load_date or today(spark)
+        self.numbered = numbered  # reports read facts that are never stored and need no keys of their own
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source_dir: str, load_date=None,
-                    tables=SOURCE_TABLES) -> "CourierWarehouse":
-        return cls(spark, read_sources(spark, source_dir, tables), load_date)
+                    tables=SOURCE_TABLES, numbered: bool = True) -> "CourierWarehouse":
+        return cls(spark, read_sources(spark, source_dir, tables), load_date, numbered)
 
     @cached_property
     def dim_fecha(self) -> DataFrame:
@@ -67,7 +71,7 @@ class CourierWarehouse:
     def snapshot(self) -> DataFrame:
         return snapshot.fact_snapshot(self.src["servicio"], self.src["estado_servicio"],
                                       self.dim_fecha, self.dim_cliente, self.dim_mensajero,
-                                      self.dim_hora, self.load_date)
+                                      self.dim_hora, self.load_date, numbered=self.numbered)
 
     def hourly(self, rule: str = "customer") -> DataFrame:
         return self._fact("hourly", rule)
@@ -87,14 +91,14 @@ class CourierWarehouse:
         if key not in self._facts:
             if kind == "hourly":
                 built = facts.fact_hourly(self.snapshot, self.dim_cliente, self.dim_sede,
-                                          self.load_date, rule, self.src["servicio"])
+                                          self.load_date, rule, self.src["servicio"], self.numbered)
             elif kind == "daily":
                 built = facts.fact_daily(self.snapshot, self.dim_fecha, self.dim_cliente,
-                                         self.dim_sede, self.load_date, rule, self.src["servicio"])
+                                         self.dim_sede, self.load_date, rule, self.src["servicio"], self.numbered)
             else:
                 built = facts.fact_incident(self.src["novedad_servicio"], self.src["servicio"],
                                             self.dim_fecha, self.dim_cliente, self.dim_novedad,
-                                            self.load_date, rule)
+                                            self.load_date, rule, self.numbered)
             self._facts[key] = built
         return self._facts[key]
 

@@ -112,10 +112,13 @@ class TableStore:
         return path
 
     def publish(self, staged: dict[str, str], version: str) -> None:
-        """Make staged versions current, all tables in one manifest commit."""
+        """Make staged versions current, all tables in one manifest commit.
+
+        Each commit has a folder of its own, so jobs that publish at once do not meet.
+        """
         rows = [(table, path, version) for table, path in staged.items()]
         (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.manifest_path))
+         .write.parquet(f"{self.manifest_path}/commit={version}-{uuid.uuid4().hex[:8]}"))
 
     def replace(self, df: DataFrame, table: str, version: str | None = None) -> DataFrame:
         """Replace one table whole and return a reader of the published rows."""

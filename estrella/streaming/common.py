@@ -11,12 +11,14 @@ from estrella.sources.schemas import SOURCE_SCHEMAS
 
 def read_log_stream(spark: SparkSession, folder: str, table: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one source table (``<table>*.parquet`` in ``folder``) in file order."""
-    reader = (spark.readStream.schema(SOURCE_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream one source table in file order.
+
+    ``<table>*.parquet`` in ``folder`` may be one file, a folder of part files, or several of either.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -31,6 +33,16 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(path)
 
 
+def first_seen(rows: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+    """Rows whose id no earlier batch has stored.
+
+    Looks at the stored table rather than at a bounded memory, so a copy is found however late it
+    comes, and no row is lost for being old. A replayed batch does not see its own first attempt.
+    """
+    before = stored.where(F.col("batch") < batch_id).select(F.col("id").alias("_seen"))
+    return rows.join(before, F.col("id").eqNullSafe(F.col("_seen")), "left_anti")
+
+
 def run_to_end(writer) -> None:
     """Start a stream that processes everything available, then wait for it to finish."""
     query = writer.trigger(availableNow=True).start()

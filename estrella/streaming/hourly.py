@@ -1,12 +1,10 @@
 """Status rows per event-time hour and code, from the log read as a stream.
 
 A row is late, and left out, when it was written more than ``allowed_lateness``
-after the end of its hour window; that rule is a plain filter on each row. The
-stream's watermark trails the latest event time by the allowed lateness plus
-one window, so it never drops a row the rule keeps (event times never run ahead
-of write times), and it evicts a window's state once no admissible row can
-still reach it. Copies of a row id count once. Each batch's updated windows go
-to a changelog; the table is the latest count of every window.
+after the end of its hour window; that rule looks at each row alone, so the result
+does not depend on how the log is cut into files. Every batch stores the rows it
+counts, each id once. In a log that arrives in write order, a window can no longer
+change once a row has been written later than its limit: such windows are closed.
 """
 
 from __future__ import annotations
@@ -16,40 +14,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estrella.functions.clock import event_seconds, seconds_to_ntz
-from estrella.streaming.common import read_batches, read_log_stream, run_to_end, write_batch
+from estrella.streaming.common import first_seen, read_batches, read_log_stream, run_to_end, write_batch
 
 WINDOW_SECONDS = 3600
-CHANGELOG_SCHEMA = T.StructType([T.StructField("ventana_inicio", T.TimestampNTZType()),
-                                 T.StructField("estado_id", T.IntegerType()),
-                                 T.StructField("filas", T.LongType())])
+COUNTED_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("ventana_inicio", T.TimestampNTZType()),
+                               T.StructField("estado_id", T.IntegerType()), T.StructField("limite", T.TimestampNTZType()),
+                               T.StructField("registrado", T.TimestampNTZType())])
 
 
 def count_status_hours(spark: SparkSession, source_folder: str, out_root: str,
                        allowed_lateness_hours: int = 48, max_files_per_trigger: int | None = None) -> None:
+    """Count until the available log is consumed; resumable from ``out_root``."""
     stream = read_log_stream(spark, source_folder, "estado_servicio", max_files_per_trigger)
     secs = event_seconds(F.col("fecha"), F.col("hora"))
     start = secs - F.pmod(secs, F.lit(WINDOW_SECONDS))
     limit = seconds_to_ntz(start + WINDOW_SECONDS + allowed_lateness_hours * 3600)
-    timed = (stream.select("id", "estado_id", "registrado", secs.alias("ts_s"), limit.alias("_limit"))
-             .where(F.col("ts_s").isNotNull() & (F.col("registrado") <= F.col("_limit")))
-             .withColumn("ts", F.timestamp_seconds(F.col("ts_s"))))
-    delay = f"{allowed_lateness_hours * 3600 + WINDOW_SECONDS} seconds"
-    unique = timed.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["id"])
-    counts = unique.groupBy(F.window("ts", f"{WINDOW_SECONDS} seconds").alias("w"), "estado_id").agg(
-        F.count(F.lit(1)).alias("filas"))
+    timed = (stream.select("id", seconds_to_ntz(start).alias("ventana_inicio"), "estado_id", limit.alias("limite"), "registrado")
+             .where(F.col("ventana_inicio").isNotNull() & (F.col("registrado") <= F.col("limite"))))
+    path = f"{out_root}/contadas"
+    write_batch(spark.createDataFrame([], COUNTED_SCHEMA), path, -1)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(seconds_to_ntz(F.unix_seconds(F.col("w.start"))).alias("ventana_inicio"),
-                            "estado_id", "filas")
-        write_batch(rows, f"{out_root}/cambios", batch_id)
+        stored = read_batches(spark, path, COUNTED_SCHEMA)
+        write_batch(first_seen(batch.dropDuplicates(["id"]), stored, batch_id), path, batch_id)
 
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(each_batch)
-               .option("checkpointLocation", f"{out_root}/_progress"))
+    run_to_end(timed.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out_root}/_progress"))
 
 
-def hourly_table(spark: SparkSession, out_root: str) -> DataFrame:
-    """The latest count of every window and code."""
-    changes = read_batches(spark, f"{out_root}/cambios", CHANGELOG_SCHEMA)
-    return (changes.groupBy("ventana_inicio", "estado_id")
-            .agg(F.max_by("filas", "batch").alias("filas"))
-            .orderBy("ventana_inicio", "estado_id"))
+def hourly_table(spark: SparkSession, out_root: str, closed_only: bool = False) -> DataFrame:
+    """Count of every window and code; while the log still arrives, ``closed_only`` gives the final ones."""
+    rows = read_batches(spark, f"{out_root}/contadas", COUNTED_SCHEMA)
+    if closed_only:
+        rows = rows.join(F.broadcast(rows.agg(F.max("registrado").alias("_now"))), F.col("limite") < F.col("_now"))
+    return rows.groupBy("ventana_inicio", "estado_id").agg(F.count("*").alias("filas"))

@@ -2,9 +2,8 @@
 
 Rows are validated as in :func:`estrella.plans.checks.clean_status_log` against
 fixed lookups of services and status codes. Copies of a row id are dropped by
-the stream itself (``dropDuplicatesWithinWatermark`` on the write time), so a
-copy arriving in a later batch, or after a restart, adds nothing; the state
-only holds ids written within the watermark delay.
+comparing ids with those already stored, so a copy arriving in a later batch, or
+after a restart, adds nothing, and files may arrive in any order of time.
 """
 
 from __future__ import annotations
@@ -13,37 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estrella.functions.clock import seconds_of_timestamp
 from estrella.plans.checks import clean_status_log
-from estrella.streaming.common import read_batches, read_log_stream, run_to_end, write_batch
+from estrella.streaming.common import first_seen, read_batches, read_log_stream, run_to_end, write_batch
 
-CLEAN_SCHEMA = T.StructType([
+CHECKED_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("servicio_id", T.LongType()),
     T.StructField("estado_id", T.IntegerType()), T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("registrado", T.TimestampNTZType())])
-QUARANTINE_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("motivo", T.StringType())])
+    T.StructField("registrado", T.TimestampNTZType()), T.StructField("motivo", T.StringType())])
 
 
 def ingest_status_log(spark: SparkSession, source_folder: str, servicio: DataFrame, estado: DataFrame,
-                      out_root: str, copy_delay: str = "2 days",
-                      max_files_per_trigger: int | None = None) -> None:
-    """Run the ingest until the available log is consumed; resumable from ``out_root``."""
+                      out_root: str, max_files_per_trigger: int | None = None) -> None:
+    """Run the ingest until the available log is consumed; resumable from ``out_root``.
+
+    One write per batch stores passing and rejected rows, so a stop never leaves one without the other.
+    """
     stream = read_log_stream(spark, source_folder, "estado_servicio", max_files_per_trigger)
-    written = stream.withColumn("_written", F.timestamp_seconds(seconds_of_timestamp(F.col("registrado"))))
-    unique = written.withWatermark("_written", copy_delay).dropDuplicatesWithinWatermark(["id"])
+    path = f"{out_root}/revisadas"
+    write_batch(spark.createDataFrame([], CHECKED_SCHEMA), path, -1)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = clean_status_log(batch.drop("_written"), servicio, estado)
-        write_batch(checked.where(F.col("motivo").isNull()).drop("motivo"), f"{out_root}/limpio", batch_id)
-        write_batch(checked.where(F.col("motivo").isNotNull()), f"{out_root}/cuarentena", batch_id)
+        stored = read_batches(spark, path, CHECKED_SCHEMA)
+        write_batch(first_seen(clean_status_log(batch, servicio, estado), stored, batch_id), path, batch_id)
 
-    run_to_end(unique.writeStream.foreachBatch(each_batch)
+    run_to_end(stream.writeStream.foreachBatch(each_batch)
                .option("checkpointLocation", f"{out_root}/_progress"))
 
 
 def clean_table(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_batches(spark, f"{out_root}/limpio", CLEAN_SCHEMA).drop("batch")
+    """Rows that passed, each id once."""
+    checked = read_batches(spark, f"{out_root}/revisadas", CHECKED_SCHEMA)
+    return checked.where(F.col("motivo").isNull()).drop("motivo", "batch")
 
 
 def quarantine_table(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_batches(spark, f"{out_root}/cuarentena", QUARANTINE_SCHEMA).drop("batch")
+    """Rejected rows with their reason."""
+    return read_batches(spark, f"{out_root}/revisadas", CHECKED_SCHEMA).where(F.col("motivo").isNotNull()).drop("batch")

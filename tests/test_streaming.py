@@ -128,3 +128,29 @@ def test_incident_stream_counts(spark, scratch_dir):
     assert got == {"lluvia fuerte": (3, 2), "dirección incorrecta": (1, 0)}
     batch = insights.incident_frequency_normalized(spark.createDataFrame(first + second, schema))
     assert {r["novedad"]: (r["cantidad"], r["servicios"]) for r in batch.collect()} == got
+
+
+def _as_table_folder(spark, folder, rows, parts):
+    """The log as one table of part files, each spanning the whole period."""
+    (spark.createDataFrame(rows, SOURCE_SCHEMAS["estado_servicio"]).repartition(parts, "servicio_id")
+     .write.parquet(os.path.join(folder, "estado_servicio.parquet")))
+    return folder
+
+
+def test_streams_read_tables_of_part_files_in_any_order(spark, scratch_dir, log_folder):
+    _, rows = log_folder
+    src = sources(spark)
+    live = _as_table_folder(spark, os.path.join(scratch_dir, "table"), rows, 3)
+    whole = spark.createDataFrame(rows, SOURCE_SCHEMAS["estado_servicio"])
+    out = os.path.join(scratch_dir, "out")
+    ingest.ingest_status_log(spark, live, src["servicio"], src["estado"], out + "1", max_files_per_trigger=1)
+    clean = clean_status_log(whole, src["servicio"], src["estado"]).where(F.col("motivo").isNull()).drop("motivo")
+    assert _as_set(ingest.clean_table(spark, out + "1")) == _as_set(clean)
+    stream_snapshot.start_empty(spark, out + "2")
+    stream_snapshot.maintain_snapshot(spark, live, src["servicio"], out + "2", max_files_per_trigger=1)
+    assert _as_set(stream_snapshot.snapshot_table(spark, out + "2")) == _as_set(snapshot.snapshot_body(src["servicio"], whole))
+    hourly.count_status_hours(spark, live, out + "3", max_files_per_trigger=1)
+    hourly.count_status_hours(spark, _as_table_folder(spark, os.path.join(scratch_dir, "one"), rows, 1), out + "4")
+    assert _as_set(hourly.hourly_table(spark, out + "3")) == _as_set(hourly.hourly_table(spark, out + "4"))
+    closed = _as_set(hourly.hourly_table(spark, out + "3", closed_only=True))
+    assert closed <= _as_set(hourly.hourly_table(spark, out + "3"))
