@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estrella.llm.shared_tables import without
-from estrella.llm.text_blocks import LOWER_ASCII, TextBlock, blocks
+from estrella.llm.text_blocks import LOWER_ASCII, blocks
 
 UNKNOWN = "und"
 # Bounds of the training sample: distinct texts per language, and how many of them are landmarks.

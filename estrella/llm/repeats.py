@@ -32,7 +32,9 @@ LENGTH = 400
 # Windows are made of this many symbols, less the one that their ends share.
 SYMBOLS = 16
 # Bytes of stretches whose suffixes are sorted together.
-SORTED_BYTES = 4 << 20
+SORTED_BYTES = 2 << 20
+# Different stretches of one anchor that a task takes at a time; beyond, they are dealt into blocks.
+GROUP_STRETCHES = 2_048
 
 _SPANS = "array<struct<start:long,stop:long>>"
 
@@ -164,7 +166,7 @@ def _compare(rows: DataFrame, length: int) -> DataFrame:
         if held:
             yield solve(held)
 
-    return deal_groups(rows).mapInArrow(run, "id long, start long, stop long")
+    return deal_groups(rows, GROUP_STRETCHES).mapInArrow(run, "id long, start long, stop long")
 
 
 def _cut_out(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
@@ -205,7 +207,8 @@ def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lengt
             owner = piece.column("hash").to_numpy()[found.pop("text")]
             yield pa.RecordBatch.from_arrays([pa.array(owner), *map(pa.array, found.values())], names=["hash", *found])
 
-    found = settled(source.mapInArrow(find, "hash long, start long, stop long, lead long, key long, id long"))
+    # Reading the texts twice costs less than storing every stretch, since few are met again.
+    found = source.mapInArrow(find, "hash long, start long, stop long, lead long, key long, id long")
     often = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     found = settled(found.join(often, "key"))
     each = settled(found.groupBy("key", "id").agg(*[F.first(c).alias(c) for c in ("hash", "start", "stop", "lead")],
