@@ -27,7 +27,7 @@ from estrella.llm.shared_tables import without
 from estrella.llm.text_blocks import pieces
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_PIECES = 500_000
+CACHED_PIECES = 150_000
 LONGEST_CACHED = 64
 _LOW = 8
 _MASK = (1 << _LOW) - 1

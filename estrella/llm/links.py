@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from estrella.llm.shared_tables import settled
 
 # Rows of one group that a task holds at a time; larger groups are compared block by block.
-GROUP_ROWS = 16_384
+GROUP_ROWS = 4_096
 
 # Says which of the rows at the given places are linked with one row of the group.
 Linked = Callable[[int, np.ndarray], np.ndarray]
@@ -36,14 +36,14 @@ def spanning_links(count: int, linked: Linked) -> Iterator[tuple[int, int]]:
             left = left[~hit]
 
 
-def deal_groups(rows: DataFrame) -> DataFrame:
+def deal_groups(rows: DataFrame, limit: int) -> DataFrame:
     """Bring the rows of each group (``key``) of two or more together, as ``key``, ``part``, ``id``, ``data``.
 
-    Groups beyond GROUP_ROWS are dealt into blocks, and each pair of blocks becomes a part of its
+    Groups beyond ``limit`` rows are dealt into blocks, and each pair of blocks becomes a part of its
     own: every two rows still meet, and no task holds more than two blocks.
     """
     size = rows.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    rows = rows.join(size, "key").withColumn("_blocks", F.ceil(F.col("n") / GROUP_ROWS).cast("int"))
+    rows = rows.join(size, "key").withColumn("_blocks", F.ceil(F.col("n") / limit).cast("int"))
     own = F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1),
                         lambda other: F.least(own, other) * F.col("_blocks") + F.greatest(own, other))
@@ -89,7 +89,7 @@ def link_groups(rows: DataFrame, compare: Callable[[list[bytes]], Linked]) -> Da
             pair = np.unique(np.sort(pair[pair[:, 0] != pair[:, 1]], axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1])], names=["a", "b"])
 
-    return deal_groups(rows).mapInArrow(run, "a long, b long").distinct()
+    return deal_groups(rows, GROUP_ROWS).mapInArrow(run, "a long, b long").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

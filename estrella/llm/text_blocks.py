@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 # Word separators: space and the control characters from tab to carriage return.
 SEPARATOR = np.zeros(256, dtype=bool)

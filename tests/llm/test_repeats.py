@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from estrella.llm import links, repeats
+from estrella.llm import repeats
 from estrella.llm.suffixes import suffix_order
 
 
@@ -38,7 +38,7 @@ def test_documents(spark, sf001):
 
 
 def test_short_windows_and_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(links, "GROUP_ROWS", 8)
+    monkeypatch.setattr(repeats, "GROUP_STRETCHES", 8)
     rng = random.Random(7)
     passages = ["".join(rng.choice("abcd é") for _ in range(rng.randrange(20, 90))) for _ in range(12)]
     texts = [None, "", "a" * 300, "ab" * 200, "ñ" * 100] + [
