@@ -26,6 +26,17 @@ def test_same_ids_as_library(library):
         assert pairs.decode(ids) == text.encode()
 
 
+def test_many_pieces_at_once(library):
+    rng = random.Random(8)
+    pairs = byte_pairs.BytePairs(byte_pairs.default_rank_file())
+    words = {"".join(rng.choice(letters) for _ in range(rng.randrange(1, 40)))
+             for letters in ("ab", "aabé", "xyzing漢", "theing") for _ in range(3000)}
+    texts = [" ".join(sorted(words)[i::50]) for i in range(50)]
+    assert len(words) > byte_pairs.SHARED_FROM
+    assert list(pairs.encode_all(texts)) == [library.encode_ordinary(text) for text in texts]
+    assert all(pairs[word] == pairs.merge(word.encode()) for word in words)
+
+
 def test_documents(spark, sf001, library):
     texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     rows = byte_pairs.token_digests(spark, sf001).collect()
