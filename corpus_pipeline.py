@@ -13,6 +13,10 @@ from estrella.llm import byte_pairs, language, mixing, near_copies, repeats
 from estrella.session import scratch_table_path
 
 
+# Near copies share at least this much of their word shingles.
+SIMILAR_PERCENT = 80
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep documents whose language the classifier can tell; fill in missing language labels."""
     return language.keep_identified(docs)
@@ -20,7 +24,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return near_copies.drop_near_copies(docs)
+    return near_copies.drop_near_copies(docs, percent=SIMILAR_PERCENT)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

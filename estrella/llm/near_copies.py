@@ -3,15 +3,16 @@
 Two documents are linked when their sets of five-word shingles overlap by at least a set
 share. A signature holds the least shingle under each of COORDINATES hash functions; two
 linked documents agree on most of them. Documents are posted under each coordinate and
-value. Pairs that agree on MATCHES coordinates must share one of the first
-COORDINATES - MATCHES + 1, so only this prefix is posted; the other coordinates are
-counted when a shared posting brings two documents together. Documents that postings
+value. Pairs that agree on m coordinates must share one of the first COORDINATES - m + 1,
+so only this prefix is posted; the other coordinates are counted when a shared posting brings two documents together. Documents that postings
 connect are then compared on their full sets, and only links confirmed there count.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,24 @@ from estrella.llm.text_blocks import TextBlock, blocks, mix, shingle_hashes
 WORDS = 5
 MIN_SIMILAR_PERCENT = 85
 COORDINATES = 32
-# A pair at 85 % similarity agrees on fewer coordinates than this about once in two million times.
-MATCHES = 16
-PREFIX = COORDINATES - MATCHES + 1
+# Largest accepted share of links, among those just at the least similarity, that signatures miss.
+MISSED = 1e-6
 
 _rng = np.random.default_rng(2024)
 _TURN = _rng.integers(0, 1 << 63, COORDINATES, dtype=np.uint64)
 _FACTOR = _rng.integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def least_matches(percent: int) -> int:
+    """Coordinates on which all but MISSED of the pairs of this similarity agree."""
+    share, missed = percent / 100, 0.0
+    for n in range(COORDINATES):
+        missed += math.comb(COORDINATES, n) * share ** n * (1 - share) ** (COORDINATES - n)
+        if missed > MISSED:
+            return max(1, n)
+    return COORDINATES
+
+
 def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, ascending in each, and where each text's begin.
 
@@ -92,28 +102,28 @@ def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
     return source.mapInArrow(run, "_key long, _text_hash long, n_shingles long, _set long, _signature binary")
 
 
-def _postings(sets: DataFrame) -> DataFrame:
+def _postings(sets: DataFrame, prefix: int) -> DataFrame:
     """Each set under the coordinate and value pairs of its prefix."""
-    place = np.arange(1, PREFIX + 1, dtype=np.uint64) << np.uint64(32)
+    place = np.arange(1, prefix + 1, dtype=np.uint64) << np.uint64(32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signature = np.frombuffer(b"".join(batch.column("data").to_pylist()), np.uint32).reshape(-1, COORDINATES)
-            keys = mix((signature[:, :PREFIX].astype(np.uint64) + place).ravel())
-            ids = np.repeat(batch.column("id").to_numpy(), PREFIX)
+            keys = mix((signature[:, :prefix].astype(np.uint64) + place).ravel())
+            ids = np.repeat(batch.column("id").to_numpy(), prefix)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids)], names=["key", "id"])
 
     return sets.select("id", "data").mapInArrow(run, "key long, id long")
 
 
-def agreeing(signatures: list[bytes]) -> Linked:
-    """Rows whose signatures agree on at least MATCHES coordinates."""
+def agreeing(signatures: list[bytes], matches: int) -> Linked:
+    """Rows whose signatures agree on at least ``matches`` coordinates."""
     matrix = np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, COORDINATES)
-    return lambda row, others: (matrix[others] == matrix[row]).sum(axis=1) >= MATCHES
+    return lambda row, others: (matrix[others] == matrix[row]).sum(axis=1) >= matches
 
 
-def overlapping(sets: list[bytes]) -> Linked:
-    """Rows whose shingle sets overlap by at least MIN_SIMILAR_PERCENT of their union."""
+def overlapping(sets: list[bytes], percent: int) -> Linked:
+    """Rows whose shingle sets overlap by at least ``percent`` of their union."""
     size = np.array([len(s) // 8 for s in sets])
     begin = np.cumsum(size) - size
     _, member = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
@@ -124,15 +134,15 @@ def overlapping(sets: list[bytes]) -> Linked:
         marked[own] = 1
         hit = np.zeros(len(others), bool)
         # Sets of too different size cannot overlap enough.
-        near = np.flatnonzero((100 * size[others] >= MIN_SIMILAR_PERCENT * size[row])
-                              & (MIN_SIMILAR_PERCENT * size[others] <= 100 * size[row]))
+        near = np.flatnonzero((100 * size[others] >= percent * size[row])
+                              & (percent * size[others] <= 100 * size[row]))
         for some in np.array_split(near, len(near) * max(1, int(size[row])) // (1 << 20) + 1):
             if len(some):
                 sizes = size[others[some]]
                 first = np.cumsum(sizes) - sizes
                 at = np.repeat(begin[others[some]] - first, sizes) + np.arange(sizes.sum())
                 both = np.add.reduceat(marked[member[at]], first)
-                hit[some] = 100 * both >= MIN_SIMILAR_PERCENT * (sizes + size[row] - both)
+                hit[some] = 100 * both >= percent * (sizes + size[row] - both)
         marked[own] = 0
         return hit
 
@@ -155,39 +165,52 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataF
     return rows.mapInArrow(run, "key long, id long, data binary")
 
 
-def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Group documents that a chain of links connects.
+def _labelled(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
+    """Per row: ``_key``, ``_text_hash``, ``n_shingles``, ``component_id``, and ``_best_text``.
 
-    Returns one row per document: ``key``, ``n_shingles``, ``component_id`` (the smallest key of its
-    group) and ``kept`` (whether its key is that one). Words are lower-cased in A-Z. Texts that are
-    null or hold no words are linked with nothing. Rows with equal sets count as one in the search,
-    so many copies of a text cost no more than one. Rows that share a key share its ``kept``; a null
-    key is kept only when its whole group has none.
+    The last is the text hash of the one document that stands for the row's group, whose key is
+    ``component_id``. Rows without words stand for themselves.
     """
+    matches = least_matches(percent)
     rows = settled(_sketches(docs, key, text))
     first = F.min(F.struct(F.col("_key").isNull().alias("none"), "_key", "_text_hash"))
     sets = settled(rows.where("n_shingles > 0").groupBy(F.col("_set").alias("id"))
                    .agg(F.first("_signature").alias("data"), first.alias("_doc"))
                    .select("id", "data", F.col("_doc._key").alias("_first"), F.col("_doc._text_hash").alias("_first_text")))
-    posted = _postings(sets)
+    posted = _postings(sets, COORDINATES - matches + 1)
     shared = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     near = components(link_groups(posted.join(shared, "key").join(sets.select("id", "data"), "id")
-                                  .select("key", "id", "data"), agreeing))
+                                  .select("key", "id", "data"), partial(agreeing, matches=matches)))
     wanted = near.select(F.col("component").alias("key"), "id").join(sets.drop("data"), "id")
-    groups = components(link_groups(settled(_full_sets(docs, settled(wanted), key, text)), overlapping))
-    labelled = (sets.select("id", "_first").join(groups, "id", "left")
+    groups = components(link_groups(settled(_full_sets(docs, settled(wanted), key, text)), partial(overlapping, percent=percent)))
+    labelled = (sets.select("id", "_first", "_first_text").join(groups, "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
-    least = labelled.groupBy("component").agg(F.min("_first").alias("component_id"))
-    labels = labelled.join(least, "component").select(F.col("id").alias("_set"), "component_id")
+    best = F.min(F.struct(F.col("_first").isNull().alias("none"), "_first", "_first_text"))
+    least = labelled.groupBy("component").agg(best.alias("_best"))
+    labels = labelled.join(least, "component").select(
+        F.col("id").alias("_set"), F.col("_best._first").alias("component_id"), F.col("_best._first_text").alias("_best_text"))
     known = rows.where("n_shingles > 0").join(labels, "_set")
-    alone = rows.where("n_shingles = 0").withColumn("component_id", F.col("_key"))
-    return known.select("_key", "n_shingles", "component_id").union(alone.select("_key", "n_shingles", "component_id")).select(
+    alone = rows.where("n_shingles = 0").withColumn("component_id", F.col("_key")).withColumn("_best_text", F.col("_text_hash"))
+    names = ["_key", "_text_hash", "n_shingles", "component_id", "_best_text"]
+    return known.select(*names).union(alone.select(*names))
+
+
+def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = MIN_SIMILAR_PERCENT) -> DataFrame:
+    """Group documents that a chain of links connects; ``percent`` is the least similarity of a link.
+
+    Returns one row per document: ``key``, ``n_shingles``, ``component_id`` (the smallest key of its
+    group) and ``kept`` (whether its key is that one). Words are lower-cased in A-Z. Texts that are
+    null or hold no words are linked with nothing. Rows with equal sets count as one in the search,
+    so many copies of a text cost no more than one. Rows that share a key share its ``kept``; a null
+    key is kept only when its whole group has none.
+    """
+    return _labelled(docs, key, text, percent).select(
         F.col("_key").alias(key), "n_shingles", "component_id", F.col("_key").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = MIN_SIMILAR_PERCENT) -> DataFrame:
     """The documents that stay when each group keeps one; all columns as they were."""
-    gone = near_copy_groups(docs, key, text).where("not kept").select(F.col(key).alias("_gone")).distinct()
+    gone = near_copy_groups(docs, key, text, percent).where("not kept").select(F.col(key).alias("_gone")).distinct()
     return docs.join(gone, docs[key].cast("long").eqNullSafe(gone["_gone"]), "left_anti")
 
 

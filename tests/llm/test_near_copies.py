@@ -64,3 +64,11 @@ def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(1, 300)] + [(500, 501), (501, 500)]
     got = dict(map(tuple, links.components(spark.createDataFrame(chain, "a long, b long")).collect()))
     assert got == {i: 1 for i in range(1, 301)} | {500: 500, 501: 500}
+
+
+def test_least_similarity_is_a_choice(spark):
+    words = [f"w{i}" for i in range(104)]
+    other = words[:50] + ["x"] + words[51:75] + ["y"] + words[76:]  # 90 of 110 shingles: 82 %
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert drop_near_copies(table).count() == 2
+    assert [r["doc_id"] for r in drop_near_copies(table, percent=80).collect()] == [1]
