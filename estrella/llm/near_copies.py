@@ -209,9 +209,25 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", p
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = MIN_SIMILAR_PERCENT) -> DataFrame:
-    """The documents that stay when each group keeps one; all columns as they were."""
-    gone = near_copy_groups(docs, key, text, percent).where("not kept").select(F.col(key).alias("_gone")).distinct()
-    return docs.join(gone, docs[key].cast("long").eqNullSafe(gone["_gone"]), "left_anti")
+    """The documents that stay when each group keeps exactly one row; all columns as they were.
+
+    The row with the smallest key stays, also where keys repeat or are null. Texts that are null or
+    hold no words all stay.
+    """
+    same = F.col("_key").eqNullSafe(F.col("component_id")) & (F.col("_text_hash") == F.col("_best_text"))
+    # Rows that go, and those that stay once though they stand several times.
+    marks = settled(_labelled(docs, key, text, percent).where("n_shingles > 0")
+                    .groupBy(F.col("_key").alias("_gone"), F.col("_text_hash").alias("_gone_text"))
+                    .agg(F.first(same).alias("_stays"), F.count("*").alias("n")).where("not _stays or n > 1"))
+    names = docs.columns
+    plain = docs.toDF(*[f"c{i}" for i in range(len(names))])  # so that no name clashes
+    plain = (plain.withColumn("_key", F.col(f"c{names.index(key)}").cast("long"))
+             .withColumn("_text_hash", F.xxhash64(F.col(f"c{names.index(text)}").cast("string"))))
+    marked = lambda m: plain["_key"].eqNullSafe(m["_gone"]) & (plain["_text_hash"] == m["_gone_text"])
+    several = marks.where("_stays")
+    once = plain.join(several, marked(several), "left_semi").dropDuplicates(["_key", "_text_hash"])
+    return plain.join(marks, marked(marks), "left_anti").union(once).select(
+        *[F.col(f"c{i}").alias(name) for i, name in enumerate(names)])
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

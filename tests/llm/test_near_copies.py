@@ -72,3 +72,11 @@ def test_least_similarity_is_a_choice(spark):
     table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
     assert drop_near_copies(table).count() == 2
     assert [r["doc_id"] for r in drop_near_copies(table, percent=80).collect()] == [1]
+
+
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (1, a), (1, b), (None, a), (None, c), (None, d), (None, d), (2, None), (2, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    want = [(1, a), (1, b), (None, c), (None, d), (2, None), (2, None)]
+    assert sorted(map(str, map(tuple, drop_near_copies(table).collect()))) == sorted(map(str, want))
