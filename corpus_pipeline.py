@@ -15,6 +15,8 @@ from estrella.session import scratch_table_path
 
 # Near copies share at least this much of their word shingles.
 SIMILAR_PERCENT = 80
+# Bytes of the shortest repeated passage that is cut: some 50 words, even where they are short.
+PASSAGE_BYTES = 160
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut long passages that stand in several places; documents left without text go."""
-    cut = repeats.cut_repeats(docs)
+    cut = repeats.cut_repeats(docs, length=PASSAGE_BYTES)
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
