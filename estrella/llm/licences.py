@@ -5,6 +5,9 @@ document and names the licence family whose notices it resembles, or none. It le
 from notice templates in many variations and from ordinary lines of the corpus, and its
 scores are calibrated on lines it has not seen: below the calibrated limit a line is
 unknown. A comparison with the family's templates then confirms or rejects what is left.
+
+Notices are often wrapped. The lines of a paragraph, up to one without words, are therefore
+also joined and read together, in runs long enough for every template.
 """
 
 from __future__ import annotations
@@ -52,6 +55,8 @@ BUCKETS = 1 << 13
 FALSE_ALARMS = 0.001
 # A notice is confirmed when it and a template share this much of their word pairs.
 MIN_SIMILARITY = 0.6
+# Words of the longest wrapped notice: the longest template with some words in between.
+NOTICE_WORDS = 3 * max(len(t.split()) for family in TEMPLATES.values() for t in family) // 2
 
 _FOLDED = LOWER_ASCII.copy()
 _FOLDED[:128][~np.isin(np.arange(128), [*range(48, 58), *range(65, 91), *range(97, 123), 10])] = 0x20
@@ -90,6 +95,41 @@ def _scores(grams: np.ndarray, owner: np.ndarray, weights: np.ndarray) -> np.nda
     return (grown / grown.sum(axis=1, keepdims=True))[:, :-1]
 
 
+def _joined_lines(block: TextBlock, weights: np.ndarray, limit: float) -> Iterator[tuple[list[tuple[int, int]], int, float]]:
+    """Runs of two and more lines of a paragraph that resemble a notice: their lines, family and score."""
+    folded = TextBlock(_FOLDED[block.data], block.bounds)
+    line_start, line_end = folded.lines()
+    starts, ends = folded.words()
+    filled, first = np.unique(np.searchsorted(line_start, starts, side="right") - 1, return_index=True)
+    if len(filled) < 2:
+        return
+    line_start, line_end, first = line_start[filled], line_end[filled], np.append(first, len(starts))
+    feeds = np.cumsum(folded.data == 10)[line_start]
+    text = block.text_of(line_start)
+    goes_on = np.append((np.diff(feeds) == 1) & (text[1:] == text[:-1]), False)
+    words = folded.hashes(starts, ends)
+    pairs = mix(words[:-1] + np.uint64(3) * words[1:])
+    sums = []
+    for grams in (words, pairs):
+        total = np.zeros((len(grams) + 1, weights.shape[1]))
+        np.cumsum(weights[(grams % np.uint64(BUCKETS)).astype(np.int64)], axis=0, out=total[1:])
+        sums.append(total)
+    top = np.flatnonzero(goes_on)
+    last = top + 1
+    while len(top):
+        a, b = first[top], first[last + 1]
+        margin = (sums[0][b] - sums[0][a] + sums[1][b - 1] - sums[1][a]) / np.sqrt(2 * (b - a) - 1)[:, None] + weights[-1]
+        margin = np.hstack([margin, np.zeros((len(margin), 1))])
+        grown = np.exp(margin - margin.max(axis=1, keepdims=True))
+        scores = (grown / grown.sum(axis=1, keepdims=True))[:, :-1]
+        for i in np.flatnonzero(scores.max(axis=1) >= limit).tolist():
+            lines = slice(top[i], last[i] + 1)
+            yield list(zip(line_start[lines].tolist(), line_end[lines].tolist())), int(scores[i].argmax()), float(scores[i].max())
+        # One more line, unless those between the first and the last would hold a whole notice.
+        longer = goes_on[last] & (first[last + 1] - first[top + 1] < NOTICE_WORDS)
+        top, last = top[longer], last[longer] + 1
+
+
 def _variations() -> tuple[list[str], list[int]]:
     """Templates with words dropped, cut short, or set between names and years."""
     rng = np.random.default_rng(11)
@@ -153,8 +193,9 @@ def scan_notices(docs: DataFrame, model: NoticeModel, text: str = "text") -> Dat
 
     Adds ``notices`` (start and end byte, family, score, similarity to the closest template,
     confirmed), ``licence`` (family of the best confirmed notice, ``unknown`` if there are only
-    unconfirmed ones, null if there are none) and ``n_families`` of confirmed notices. Null and
-    empty texts have no notices. Existing columns of these names are replaced.
+    unconfirmed ones, null if there are none) and ``n_families`` of confirmed notices. A notice is a
+    line, or several lines of a paragraph that only together are confirmed. Null and empty texts have
+    no notices. Existing columns of these names are replaced.
     """
     source = without(docs.withColumn("_text", F.col(text).cast("string")), text, "notices", "licence", "n_families")
     columns = source.columns[:-1]
@@ -174,6 +215,21 @@ def scan_notices(docs: DataFrame, model: NoticeModel, text: str = "text") -> Dat
                 found[doc].append({"start": int(start[i] - block.bounds[doc]), "stop": int(end[i] - block.bounds[doc]),
                                    "family": family, "score": float(scores[i].max()), "similarity": near,
                                    "confirmed": near >= MIN_SIMILARITY})
+            wrapped = []
+            for lines, k, score in _joined_lines(block, model.weights, model.limit):
+                read = lambda a, b: _similarity(block.data[a:b].tobytes().decode("utf-8", "replace"), known[FAMILIES[k]])
+                near = read(lines[0][0], lines[-1][1])
+                if near >= MIN_SIMILARITY and near > max(read(a, b) for a, b in lines):
+                    wrapped.append((-near, lines[-1][1] - lines[0][0], lines[0][0], FAMILIES[k], score))
+            for near, size, a, family, score in sorted(wrapped):  # the closest first, then the shortest
+                doc = int(block.text_of(np.array([a]))[0])
+                a -= int(block.bounds[doc])
+                met = [n for n in found[doc] if n["start"] < a + size and a < n["stop"]]
+                if not any(n["confirmed"] and n["family"] == family for n in met):
+                    found[doc] = [n for n in found[doc] if n["confirmed"] or n not in met]
+                    found[doc].append({"start": a, "stop": a + size, "family": family, "score": score, "similarity": -near,
+                                       "confirmed": True})
+            found = [sorted(notices, key=lambda n: n["start"]) for notices in found]
             sure = [[n for n in notices if n["confirmed"]] for notices in found]
             best = [max(s, key=lambda n: n["score"])["family"] if s else "unknown" if n else None for s, n in zip(sure, found)]
             yield pa.RecordBatch.from_arrays(

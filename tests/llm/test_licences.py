@@ -1,3 +1,5 @@
+import textwrap
+
 from estrella.llm import licences
 
 NOTICES = {"Licensed under CC BY-NC 4.0.": "cc-by-nc", "Released under the MIT License.": "mit", "All rights reserved.": "reserved",
@@ -24,3 +26,24 @@ def test_odd_rows(spark):
     got = sorted((r["id"], r["licence"]) for r in licences.scan_notices(table, model).collect() if r["licence"])
     assert got == [(4, "cc-by-sa"), (5, "mit")]
     assert licences.scan_notices(table.limit(0), licences.fit([])).count() == 0
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"""
+GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+
+
+def test_wrapped_notices(spark):
+    rows, want = [], {}
+    for family, notice in (("mit", MIT), ("bsd", BSD), ("gpl", GPL)):
+        for width in (30, 50, 72, 80):
+            for mark in ("", "# ", " * "):
+                lines = ["Some words on what this file does.", "", *textwrap.wrap(notice, width), "", "import nothing"]
+                want[len(rows)] = family
+                rows.append((len(rows), "\n".join(mark + line for line in lines)))
+    split = BSD.replace("binary forms", "binary\n\nforms").replace("with or", "with\n\nor").replace("permitted", "\n\npermitted")
+    rows.append((len(rows), split))  # paragraphs are read apart
+    model = licences.fit(["the cat sat", "a line of text", "nothing to see here"] * 50)
+    got = {r["id"]: r["licence"] for r in licences.scan_notices(spark.createDataFrame(rows, "id long, text string"), model).collect()}
+    assert got.pop(len(rows) - 1) != "bsd"
+    assert got == want
