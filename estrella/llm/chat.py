@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estrella.llm.shared_tables import settled
+from estrella.operators.keys import surrogate_keys
 
 TURN_START, TURN_END = "<|turn|>", "<|end|>"
 # Control strings of common chat templates, without their first character; in texts, a backslash
@@ -90,16 +91,13 @@ def _paths(links: DataFrame, best: int | None) -> DataFrame:
     return found.union(on_path)
 
 
-def format_conversations(messages: DataFrame, id: str = "id", parent: str = "parent", role: str = "role",
-                         text: str = "text", score: str | None = None, best: int | None = None) -> DataFrame:
-    """One formatted conversation per root-to-leaf path.
+def formatted_turns(messages: DataFrame, id: str = "id", parent: str = "parent", role: str = "role",
+                    text: str = "text", score: str | None = None, best: int | None = None) -> DataFrame:
+    """One row per turn of each conversation that :func:`format_conversations` makes, for any length.
 
-    Returns ``path`` (id of the path's last message), ``rank`` within its tree (highest total
-    score first; then the longest, then the smaller id), ``n_turns``, ``formatted`` and
-    ``loss_spans``: start and end, in code points, of each assistant text under the loss mask.
-    ``best`` keeps the first ranks of each tree. Ids must be unique and not null. A message whose
-    parent is null or missing starts a tree; messages that answer each other in a circle belong to
-    none. Null roles and texts are empty.
+    Returns ``path``, ``rank``, ``turn`` from 1, ``head`` (mark and role), ``body`` (escaped text) and
+    ``learn`` (whether the text is under the loss mask). Heads and bodies in the order of their turns,
+    each body followed by the end mark and a line feed, are the formatted conversation.
     """
     value = F.coalesce(F.col(score).cast("double"), F.lit(0.0)) if score else F.lit(0.0)
     links = messages.select(F.col(id).alias("_id"), F.col(parent).alias("_parent"), value.alias("_score"))
@@ -111,8 +109,22 @@ def format_conversations(messages: DataFrame, id: str = "id", parent: str = "par
     turns = turns.select("_id", (F.col("role") == "assistant").alias("learn"),
                          F.concat(F.lit(TURN_START), escaped_role(F.col("role")), F.lit("\n")).alias("head"),
                          escaped(F.col("text")).alias("body"))
-    paths = (_paths(links, best).join(turns, "_id").groupBy("path", "rank")
-             .agg(F.array_sort(F.collect_list(F.struct("_depth", "head", "body", "learn"))).alias("_turns")))
+    return _paths(links, best).join(turns, "_id").select("path", "rank", F.col("_depth").alias("turn"), "head", "body", "learn")
+
+
+def format_conversations(messages: DataFrame, id: str = "id", parent: str = "parent", role: str = "role",
+                         text: str = "text", score: str | None = None, best: int | None = None) -> DataFrame:
+    """One formatted conversation per root-to-leaf path.
+
+    Returns ``path`` (id of the path's last message), ``rank`` within its tree (highest total
+    score first; then the longest, then the smaller id), ``n_turns``, ``formatted`` and
+    ``loss_spans``: start and end, in code points, of each assistant text under the loss mask.
+    ``best`` keeps the first ranks of each tree. Ids must be unique and not null. A message whose
+    parent is null or missing starts a tree; messages that answer each other in a circle belong to
+    none. Null roles and texts are empty. A conversation must fit in one row.
+    """
+    paths = (formatted_turns(messages, id, parent, role, text, score, best).groupBy("path", "rank")
+             .agg(F.array_sort(F.collect_list(F.struct("turn", "head", "body", "learn"))).alias("_turns")))
     whole = F.array_join(F.transform("_turns", lambda t: F.concat(t["head"], t["body"], F.lit(TURN_END + "\n"))), "")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:long,end:long>>").alias("spans"))
 
@@ -133,37 +145,63 @@ def threads(rows: DataFrame, thread: str = "conv_id", turn: str = "turn", role:
 
     Equal turn numbers are ordered by role and text; rows without a thread form one thread.
     """
-    order = Window.partitionBy("thread").orderBy("_turn", "role", "text")
+    rows = rows.select(F.col(thread).alias("thread"), F.col(turn).alias("_turn"), F.col(role).alias("role"),
+                       F.col(text).alias("text"))
+    # Numbered over all threads, so that a long thread is sorted by many tasks.
+    rows = surrogate_keys(rows, "_n", ["thread", "_turn", "role", "text"], cheap_input=True)
+    first = rows.groupBy(F.col("thread").alias("_thread")).agg(F.min("_n").alias("_first"))
     message = lambda n: F.struct("thread", n.alias("n"))
-    return (rows.select(F.col(thread).alias("thread"), F.col(turn).alias("_turn"), F.col(role).alias("role"),
-                        F.col(text).alias("text"))
-            .withColumn("_n", F.row_number().over(order))
-            .select(message(F.col("_n")).alias("id"), F.when(F.col("_n") > 1, message(F.col("_n") - 1)).alias("parent"),
+    return (rows.join(first, F.col("thread").eqNullSafe(F.col("_thread")))
+            .select(message(F.col("_n")).alias("id"), F.when(F.col("_n") > F.col("_first"), message(F.col("_n") - 1)).alias("parent"),
                     "role", "text"))
 
 
+class _Digest:
+    """Running sizes and digests of one conversation."""
+
+    def __init__(self, conv_id: object) -> None:
+        self.conv_id = conv_id
+        self.turns = self.loss_chars = self.chars = 0
+        self.whole, self.learnt = hashlib.sha256(), hashlib.sha256()
+
+    def add(self, formatted: str, learn: bool) -> None:
+        for role, text, _, _ in parse(formatted):
+            self.turns += 1
+            self.whole.update(f"{role}\n{text}\n".encode())
+            if learn:
+                self.loss_chars += len(text)
+                self.learnt.update(text.encode())
+        self.chars += len(formatted)
+
+    def row(self) -> tuple:
+        return self.conv_id, self.turns, self.whole.hexdigest(), self.loss_chars, self.learnt.hexdigest(), self.chars
+
+
 def conversation_digests(rows: DataFrame) -> DataFrame:
     """Format threads of turns and read them back: sizes and digests of turns and of learnt text.
 
     Two runs, or another implementation, can be compared without storing the conversations.
     """
-    made = format_conversations(threads(rows)).select(F.col("path.thread").alias("conv_id"), "formatted", "loss_spans")
+    made = (formatted_turns(threads(rows)).select(F.col("path.thread").alias("conv_id"), "turn", "head", "body", "learn")
+            .repartition("conv_id").sortWithinPartitions("conv_id", "turn"))
+    kind = made.schema["conv_id"].dataType.simpleString()
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turns pass one by one, so a conversation may be longer than memory."""
+        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        digest: _Digest | None = None
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                whole, turns = hashlib.sha256(), parse(row["formatted"])
-                for role, text, _, _ in turns:
-                    whole.update(f"{role}\n{text}\n".encode())
-                learnt = "".join(unescape(row["formatted"][s["start"]:s["end"]]) for s in row["loss_spans"])
-                out.append((row["conv_id"], len(turns), whole.hexdigest(), len(learnt),
-                            hashlib.sha256(learnt.encode()).hexdigest(), len(row["formatted"])))
-            names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-            types = [batch.schema.field("conv_id").type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in out], t) for i, t in enumerate(types)], names=names)
+            done = []
+            for conv_id, head, body, learn in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "head", "body", "learn"))):
+                if digest is None or digest.conv_id != conv_id:
+                    done += [digest.row()] if digest else []
+                    digest = _Digest(conv_id)
+                digest.add(head + body + TURN_END + "\n", learn)
+            own = batch.schema.field("conv_id").type
+            types = [own, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in done], t) for i, t in enumerate(types)], names=names)
+        if digest:
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(digest.row(), types)], names=names)
 
-    kind = made.schema["conv_id"].dataType.simpleString()
     return made.mapInArrow(read_back, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, "
                                       "loss_sha256 string, formatted_chars long")

@@ -43,3 +43,15 @@ def test_thread_digests(spark, sf001):
         assert got[key]["turns_sha256"] == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in turns).encode()).hexdigest()
         assert (got[key]["n_turns"], got[key]["loss_chars"]) == (len(turns), len(learnt))
         assert got[key]["loss_sha256"] == hashlib.sha256(learnt.encode()).hexdigest()
+
+
+def test_long_threads_are_not_gathered(spark):
+    rows = [(None, i // 2, "assistant" if i % 2 else "user", f"text {i}") for i in range(3000)]
+    table = spark.createDataFrame(rows + [(7, 0, "user", None)], "conv_id long, turn int, role string, text string").repartition(5)
+    made = chat.conversation_digests(table)
+    assert "collect_list" not in made._jdf.queryExecution().toString()
+    assert "row_number" not in chat.threads(table)._jdf.queryExecution().toString()
+    turns = [(a, b) for _, _, a, b in sorted(rows, key=lambda r: r[1:])]
+    got = {r["conv_id"]: r for r in made.collect()}
+    assert set(got) == {None, 7} and got[None]["n_turns"] == 3000
+    assert got[None]["turns_sha256"] == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in turns).encode()).hexdigest()
