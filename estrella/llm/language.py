@@ -26,6 +26,8 @@ TEXTS_PER_LANGUAGE = 150
 LANDMARKS_PER_LANGUAGE = 24
 MAX_LANGUAGES = 2000
 RIDGE = 0.1
+# Fewer sampled texts than this do not show how low a known language can score.
+LEAST_CALIBRATED = 100
 
 # Letters in lower case; every other ASCII byte separates words and counts as a space.
 _FOLDED = LOWER_ASCII.copy()
@@ -95,6 +97,40 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel:
     return LanguageModel(names.tolist(), columns.astype(np.int32), marks, weights.astype(np.float32))
 
 
+def _margins(model: LanguageModel, grams: _Grams, column_of: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
+    """How much each text resembles each language: near 1 if it is that one, near -1 if not."""
+    x = _presence(grams, column_of, len(model.grams), texts)
+    return x @ model.landmarks.T @ model.weights[:-1] + model.weights[-1]
+
+
+def _columns(model: LanguageModel) -> np.ndarray:
+    column_of = np.zeros(1 << 24, np.int32)
+    column_of[model.grams] = np.arange(1, len(model.grams) + 1)
+    return column_of
+
+
+def _score(margins: np.ndarray) -> np.ndarray:
+    return np.clip((margins.max(axis=1) + 1) / 2, 0, 1)
+
+
+def least_score(texts: list[str], languages: list[str]) -> float:
+    """Score that texts of known languages reach when the model has not learnt from them.
+
+    Each quarter of the texts is scored by a model of the others. 0 if there are too few to tell.
+    """
+    least, grams = 1.0, _Grams()
+    if len(texts) < LEAST_CALIBRATED:
+        return 0.0
+    for fold in range(4):
+        learnt = [i for i in range(len(texts)) if i % 4 != fold]
+        model = fit([texts[i] for i in learnt], [languages[i] for i in learnt])
+        known = [np.frombuffer(t.encode("utf-8"), np.uint8) for t, label in zip(texts[fold::4], languages[fold::4])
+                 if label in model.languages and any(c.isalpha() for c in t)]
+        if known:
+            least = min(least, float(_score(_margins(model, grams, _columns(model), known)).min()))
+    return least
+
+
 def training_sample(labelled: DataFrame, text: str = "text", label: str = "lang",
                     per_language: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], list[str]]:
     """Up to ``per_language`` distinct texts of every language, chosen by their hash.
@@ -134,20 +170,17 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, column_of, width = _Grams(), np.zeros(1 << 24, np.int32), len(model.grams)
-        column_of[model.grams] = np.arange(1, width + 1)
+        grams, column_of = _Grams(), _columns(model)
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for piece, block in blocks(batches, text):
             best, score = np.full(block.count, len(model.languages)), np.zeros(block.count)
             known = piece.column("_has_letter").to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
             rows = np.flatnonzero(known)
             for some in np.array_split(rows, len(rows) // 256 + 1):
-                x = _presence(grams, column_of, width,
-                              [block.data[block.bounds[i]:block.bounds[i + 1]] for i in some])
-                margins = x @ model.landmarks.T @ model.weights[:-1] + model.weights[-1] if len(some) else None
-                if margins is not None:
+                if len(some):
+                    margins = _margins(model, grams, column_of, [block.data[block.bounds[i]:block.bounds[i + 1]] for i in some])
                     best[some] = margins.argmax(axis=1)
-                    score[some] = np.clip((margins.max(axis=1) + 1) / 2, 0, 1)
+                    score[some] = _score(margins)
             yield pa.RecordBatch.from_arrays(
                 [*piece.columns[:-1], pa.array(names[best], pa.string()), pa.array(score)],
                 names=[*columns, "lang_pred", "score"])
@@ -171,14 +204,17 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def keep_identified(docs: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
     """Documents in a language that the model knows; a missing label becomes the predicted one.
 
-    Learns from the labelled documents themselves. Texts that are null or hold no letter go. If no
-    document has a label, nothing can be learnt and all documents stay.
+    Learns from the labelled documents themselves. Texts that are null or hold no letter go, and so do
+    texts without a label that score lower than texts of known languages do. If no document has a
+    label, nothing can be learnt and all documents stay.
     """
-    model = fit(*training_sample(docs, text, label))
+    sample = training_sample(docs, text, label)
+    model = fit(*sample)
     if not model.languages:
         return docs
     names = docs.columns
     plain = docs.toDF(*[f"c{i}" for i in range(len(names))])  # so that no name clashes with a prediction's
-    found = predict(plain, model, f"c{names.index(text)}").where(F.col("lang_pred") != UNKNOWN)
+    known = F.col(f"c{names.index(label)}").isNotNull() | (F.col("score") >= least_score(*sample))
+    found = predict(plain, model, f"c{names.index(text)}").where((F.col("lang_pred") != UNKNOWN) & known)
     return found.select(*[(F.coalesce(f"c{i}", "lang_pred") if name == label else F.col(f"c{i}")).alias(name)
                           for i, name in enumerate(names)])

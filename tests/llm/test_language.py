@@ -19,3 +19,11 @@ def test_odd_rows(spark):
     unknown = language.predict(table, language.fit([], []))
     assert {r["lang_pred"] for r in unknown.collect()} == {"und"}
     assert language.predict(table.limit(0), model).count() == 0
+
+
+def test_unlabelled_texts_in_unknown_languages_go(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    known = docs.where("lang = 'en' and length(text) > 500").first()["text"]
+    extra = [(-1, "Это русский текст, который модель не знает", None), (-2, known, None), (-3, "これは日本語の文章です", None)]
+    kept = language.keep_identified(docs.union(spark.createDataFrame(extra, docs.schema))).where("doc_id < 0")
+    assert [(r["doc_id"], r["lang"]) for r in kept.collect()] == [(-2, "en")]
