@@ -6,6 +6,9 @@ the largest that reaches a target entropy, raised again where a small source wou
 repeated too often. The weights become rows in passes: every source is read whole as
 many times as its budget allows, then in part. Each pass orders a source's rows anew by
 hashed blocks, and the part taken is the start of that order up to the token budget.
+
+Tokens are measured as UTF-8 bytes, which grow with a text in every script, also in those
+that put no blanks between words.
 """
 
 from __future__ import annotations
@@ -69,12 +72,6 @@ def find_exponent(tokens: list[int], target: float = TARGET_EVENNESS, max_passes
     return high
 
 
-def _words(text: Column) -> Column:
-    """Words of a text, counted by the blanks and line feeds between them."""
-    blanks = F.translate(text, " \n", "")
-    return F.when(F.length(text) > 0, F.length(text) - F.length(blanks) + 1).otherwise(0)
-
-
 def _cuts(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per source, the place before which its rows together stay within the budget.
 
@@ -108,7 +105,7 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
     Adds ``weight`` (of the row's source), ``pass_no`` from 0 and ``place`` (order within the
     source and pass); existing columns of these names are replaced. Every row appears at least
     once; the total budget is the least for which that holds. Null is a source of its own. Rows
-    without words weigh nothing and follow their source. Equal rows are repeated alike.
+    without text weigh nothing and follow their source. Equal rows are repeated alike.
     """
     spark = docs.sparkSession
     docs = without(docs, "weight", "pass_no", "place")
@@ -118,7 +115,7 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
     def place(pass_no: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), pass_no, F.col(key), value), 64 - _HASH_BITS)
 
-    rows = settled(docs.select(named.alias("_source"), _words(value).cast("long").alias("_tokens"),
+    rows = settled(docs.select(named.alias("_source"), F.octet_length(value).cast("long").alias("_tokens"),
                                place(F.lit(-1)).alias("_place")))
     counts = rows.groupBy("_source").agg(F.sum("_tokens").alias("n")).orderBy("_source").limit(MAX_SOURCES + 1).collect()
     if len(counts) > MAX_SOURCES:

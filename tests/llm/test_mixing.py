@@ -37,3 +37,9 @@ def test_odd_rows(spark):
     out = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {(r["doc_id"], r["source"]) for r in out} == {(r[0], r[2]) for r in rows}
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_without_blanks_count_in_full(spark):
+    rows = [(i, "word " * 60, "a", "x") for i in range(100)] + [(i, "語" * 100, "b", "x") for i in range(100, 200)]
+    out = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["weight"] for r in out} == {0.5} and len(out) == len(rows)
