@@ -91,7 +91,7 @@ def best_products(data: DataFrame, queries: DataFrame, k: int = 5, id: str = "ve
     pivot_ids = np.array([r["id"] for r in picked])
     pivots = np.array([r["v"] for r in picked], dtype=np.float64)
     blocks = settled(_packed(data, pivots))
-    reach = np.full(len(pivots), -np.inf)  # cells without vectors are never needed
+    reach = np.full(len(pivots), -1.0)  # cells without vectors are never needed
     for row in blocks.groupBy("cell").agg(F.max("radius").alias("radius")).collect():  # at most MAX_PIVOTS rows
         reach[row["cell"]] = row["radius"]
 
@@ -106,7 +106,7 @@ def best_products(data: DataFrame, queries: DataFrame, k: int = 5, id: str = "ve
             others = np.where(ids[:, None] == pivot_ids, -np.inf, products)
             least = np.sort(others, axis=1)[:, -k] if len(pivot_ids) >= k else np.full(len(ids), -np.inf)
             most = products + np.sqrt((q ** 2).sum(axis=1))[:, None] * reach
-            use = most * (1 + 1e-9) + 1e-6 >= least[:, None]
+            use = most + 1e-9 * np.abs(most) + 1e-6 >= least[:, None]
             cells = [c for c in range(len(pivots)) if reach[c] >= 0 and use[:, c].any()]
             for c in cells:
                 rows = np.flatnonzero(use[:, c])

@@ -33,3 +33,9 @@ def test_ties_and_odd_vectors(spark):
     few = table.where("vec_id < 3")
     assert best_products(few, few).count() == 6
     assert best_products(table.limit(0), table).count() == 0
+
+
+def test_large_negative_products(spark):
+    rows = [(0, [-3000.0, -1.0])] + [(i, [1000.0 * i, 1.0]) for i in range(1, 6)]
+    table = spark.createDataFrame([(i, v, "x") for i, v in rows], SCHEMA)
+    assert {tuple(r) for r in best_products(table, table).collect()} == _best(rows, rows)
