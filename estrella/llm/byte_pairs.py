@@ -29,13 +29,15 @@ from estrella.llm.shared_tables import without
 from estrella.llm.text_blocks import pieces
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_PIECES = 300_000
+CACHED_PIECES = 150_000
 LONGEST_CACHED = 64
 # Sharing a queue pays from so many pieces on; from the second figure on they are merged at once.
 SHARED_FROM = 4_000
 SHARED_MOST = 40_000
-# Bound of the texts that are looked through together for new pieces.
+# Bound of the texts that are looked through together for new pieces. More is faster, but all their
+# pieces are held at once; where the ids are kept too, less leaves room for them.
 GATHERED_BYTES = 8 << 20
+GATHERED_WITH_IDS = 1 << 20
 _LOW = 8
 _MASK = (1 << _LOW) - 1
 
@@ -276,7 +278,7 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-def _per_text(docs: DataFrame, text: str, added: str, path: str, make) -> DataFrame:
+def _per_text(docs: DataFrame, text: str, added: str, path: str, make, gathered: int) -> DataFrame:
     """Replace the text column, and any column named as an added one, by what ``make`` tells of each text.
 
     ``make`` gets the vocabulary, the text and its ids.
@@ -291,7 +293,7 @@ def _per_text(docs: DataFrame, text: str, added: str, path: str, make) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = vocabulary(path)
         for batch in batches:
-            for piece in pieces(batch, "_text", GATHERED_BYTES):
+            for piece in pieces(batch, "_text", gathered):
                 texts = [x or "" for x in piece.column("_text").to_pylist()]
                 made = [make(pairs, x, ids) for x, ids in zip(texts, pairs.encode_all(texts))]
                 columns = zip(*made) if made else [[] for _ in types]
@@ -313,7 +315,7 @@ def encode_texts(docs: DataFrame, text: str = "text", rank_file: str | None = No
     def make(pairs: BytePairs, value: str, ids: list[int]) -> tuple:
         return ids, len(ids), pairs.decode(ids) == value.encode("utf-8")
 
-    return _per_text(docs, text, "token_ids array<int>, n_tokens long, exact boolean", path, make)
+    return _per_text(docs, text, "token_ids array<int>, n_tokens long, exact boolean", path, make, GATHERED_WITH_IDS)
 
 
 def token_digests(spark: SparkSession, source_dir: str, rank_file: str | None = None) -> DataFrame:
@@ -328,4 +330,4 @@ def token_digests(spark: SparkSession, source_dir: str, rank_file: str | None =
                 hashlib.sha256(pairs.decode(ids)).hexdigest())
 
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    return _per_text(docs, "text", "n_tokens long, ids_sha256 string, decoded_sha256 string", path, make)
+    return _per_text(docs, "text", "n_tokens long, ids_sha256 string, decoded_sha256 string", path, make, GATHERED_BYTES)
