@@ -22,9 +22,10 @@ from estrella.llm.language import held_out
 from estrella.llm.shared_tables import without
 from estrella.llm.text_blocks import TextBlock, blocks
 
-# Bound of the training sample: texts of each label, and bytes of all of them.
+# Bound of the training sample: texts of each label, bytes of one text, and letters of all of them.
 TEXTS_PER_LABEL = 1_500
-SAMPLE_BYTES = 24 << 20
+LONGEST_BYTES = 1 << 15
+SAMPLE_BYTES = 10 << 20
 TOXIC_FROM = 0.3
 # Features are hashed to so many bits; the lengths of word beginnings are in bytes.
 FEATURE_BITS = 18
@@ -72,6 +73,13 @@ def features(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return distinct >> FEATURE_BITS, distinct & ((1 << FEATURE_BITS) - 1)
 
 
+def _sample_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The same for many texts, a few at a time to save memory."""
+    found = [(row + start, feature) for start in range(0, len(texts), 100)
+             for row, feature in [features(TextBlock.of(list(texts[start:start + 100])))]]
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
 def swap_identities(text: str, turn: int = 1, terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> str:
     """The text with every identity term replaced by the one ``turn`` places on in its row."""
     following = {term: row[(i + turn) % len(row)] for row in terms for i, term in enumerate(row)}
@@ -94,11 +102,11 @@ def fit(texts: list[str], toxic: list[int], terms: Sequence[Sequence[str]] = IDE
     y, n, size = np.array(toxic, float), len(texts), 1 << FEATURE_BITS
     if not n or y.min() == y.max():
         return ToxicityModel(np.zeros(size, np.float32), np.inf if n and y[0] else -np.inf)
-    row, feature = features(TextBlock.of(texts))
+    row, feature = _sample_features(texts)
     twins = [(a, b) for a in texts if (b := swap_identities(a, 1, terms)) != a]
     pair = sign = changed = np.zeros(0, np.int64)
     if twins:  # features that only one text of a pair has
-        ones, others = (features(TextBlock.of(list(side))) for side in zip(*twins))
+        ones, others = map(_sample_features, zip(*twins))
         keys = [r << FEATURE_BITS | f for r, f in (ones, others)]
         only = [np.setdiff1d(keys[0], keys[1]), np.setdiff1d(keys[1], keys[0])]
         sign = np.repeat([1, -1], [len(k) for k in only])
@@ -129,28 +137,28 @@ def score_texts(model: ToxicityModel, block: TextBlock) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
 
 
-def training_sample(labelled: DataFrame, text: str = "text", label: str = "toxic",
+def training_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
                     per_label: int = TEXTS_PER_LABEL) -> tuple[list[str], list[int], float]:
-    """Up to ``per_label`` texts of each label, chosen by their hash, and the share of toxic texts.
+    """Texts of up to ``per_label`` rows of each label, chosen by their key's hash, and the share of toxic rows.
 
-    Rows without text or label are left out, and so are texts longer than the sample's bytes allow
-    each. The share counts all labelled rows.
+    The rows are chosen from the labels alone, so that only their texts move. Rows without key, text or
+    label are left out, and so are texts longer than LONGEST_BYTES. The share counts all labelled rows.
     """
-    longest = SAMPLE_BYTES // (2 * per_label) * 8
-    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where("text is not null and label in (0, 1)")
+    rows = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+    rows = rows.where("key is not null and label in (0, 1)")
     counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return [], [], 0.0
-    rows = rows.where(F.octet_length("text") <= longest).withColumn("h", F.xxhash64("text"))
     # Twice as many as needed, on average, of the range of hash values.
     limit = F.lit(0.0)
     for value, n in counts.items():
         limit = F.when(F.col("label") == value, F.lit(min(1.0, 2 * per_label / n))).otherwise(limit)
-    near = F.pmod(F.col("h"), F.lit(1 << 30)) < limit * (1 << 30)
-    first = Window.partitionBy("label").orderBy("h", "text")
-    sample = (rows.where(near).withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_label)
-              .orderBy("n", "label").select("text", "label").collect())
+    near = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < limit * (1 << 30)
+    order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
+    chosen = rows.where(near).withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    sample = (texts.where(F.octet_length("text") <= LONGEST_BYTES).join(F.broadcast(chosen), "key")
+              .orderBy("n", "label", "text").select("text", "label").limit(2 * per_label).collect())
     kept, left = [], SAMPLE_BYTES
     for r in sample:
         left -= len(r["text"])
@@ -185,7 +193,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", to
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, with the fold that the model did not learn from."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
-    texts, toxic, rate = training_sample(docs.where(~held_out()).join(labels.where("toxic is not null"), "doc_id"))
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
+    texts, toxic, rate = training_sample(docs, labels.where(~held_out()))
     model = fit(texts, toxic, rate=rate)
     return score_toxicity(docs.select("doc_id", held_out().alias("held_out"), "text"), model).drop("text")

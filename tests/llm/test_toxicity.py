@@ -49,4 +49,4 @@ def test_odd_texts(spark):
     assert got[2]["predicted"] == 1 and got[3]["predicted"] == 0
     assert score_toxicity(table.limit(0), model).count() == 0
     assert _scores(fit([], []), "x")[0] < 1e-9 and _scores(fit(["x"], [1]), "y") == [1.0]
-    assert toxicity.training_sample(table.limit(0).withColumn("toxic", table.id)) == ([], [], 0.0)
+    assert toxicity.training_sample(table, table.limit(0).withColumn("toxic", table.id), "id") == ([], [], 0.0)
