@@ -32,6 +32,8 @@ FEATURE_BITS = 18
 BEGINNINGS = (4, 5, 6, 7, 8)
 STEPS = 80
 SPARSITY = 3e-4
+# Standard deviations by which a feature's toxic share must differ from all texts' to be learnt.
+TELLING = 2.0
 FAIRNESS = 4.0
 
 # Words for groups of people. Terms of one row can stand for each other in a sentence.
@@ -85,10 +87,10 @@ def swap_identities(text: str, turn: int = 1, terms: Sequence[Sequence[str]] = I
     following = {term: row[(i + turn) % len(row)] for row in terms for i, term in enumerate(row)}
 
     def other(found: re.Match) -> str:
-        word = following.get(found[0].lower(), found[0])
+        word = following[found[0].lower()]
         return word.capitalize() if found[0][0].isupper() else word
 
-    return re.sub(r"\w+", other, text)
+    return re.sub(rf"\b(?:{'|'.join(following)})\b", other, text, flags=re.IGNORECASE) if following else text
 
 
 def fit(texts: list[str], toxic: list[int], terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
@@ -111,6 +113,11 @@ def fit(texts: list[str], toxic: list[int], terms: Sequence[Sequence[str]] = IDE
         only = [np.setdiff1d(keys[0], keys[1]), np.setdiff1d(keys[1], keys[0])]
         sign = np.repeat([1, -1], [len(k) for k in only])
         pair, changed = np.concatenate(only) >> FEATURE_BITS, np.concatenate(only) & (size - 1)
+    # Features that are about as frequent in toxic as in other texts tell nothing and would get no weight.
+    rate_here, met = y.mean(), np.bincount(feature, minlength=size)
+    surplus = np.bincount(feature, y[row], size) - met * rate_here
+    telling = surplus ** 2 > TELLING ** 2 * met * rate_here * (1 - rate_here)
+    row, feature = row[telling[feature]], feature[telling[feature]]
     weights, seen = np.zeros(size), np.zeros(size)
     # Both labels weigh as often as they will occur.
     share = np.clip(y.mean() if rate is None else rate, 1e-4, 1 - 1e-4)
