@@ -86,11 +86,14 @@ def swap_identities(text: str, turn: int = 1, terms: Sequence[Sequence[str]] = I
     """The text with every identity term replaced by the one ``turn`` places on in its row."""
     following = {term: row[(i + turn) % len(row)] for row in terms for i, term in enumerate(row)}
 
+    if following.keys().isdisjoint(re.findall(r"\w+", text.lower())):
+        return text
+
     def other(found: re.Match) -> str:
-        word = following[found[0].lower()]
+        word = following.get(found[0].lower(), found[0])
         return word.capitalize() if found[0][0].isupper() else word
 
-    return re.sub(rf"\b(?:{'|'.join(following)})\b", other, text, flags=re.IGNORECASE) if following else text
+    return re.sub(r"\w+", other, text)
 
 
 def fit(texts: list[str], toxic: list[int], terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
