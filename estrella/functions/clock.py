@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A valid time of day: HH:MM:SS with hours 00-23, minutes and seconds 00-59,
 # optionally followed by a dot and fractional digits, which are dropped.
-TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?$"
+TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?\z"
 
 SECONDS_PER_DAY = 86400
 

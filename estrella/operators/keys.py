@@ -48,13 +48,22 @@ def surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str], start: int
     else:
         df.write.parquet(f"{path}/input")
         source = spark.read.parquet(f"{path}/input")
-    (source.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
-     .withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{path}/ordered"))
-    tagged = (spark.read.parquet(f"{path}/ordered").withColumn("_part", F.shiftright("_row", _ROW_BITS))
+    ordered = source.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
+    return numbered_in_order(ordered, key, start, f"{path}/ordered")
+
+
+def numbered_in_order(ordered: DataFrame, key: str, start: int = 1, path: str | None = None) -> DataFrame:
+    """Add ``key``: consecutive integers from ``start`` in the order that the rows already have.
+
+    ``ordered`` is sorted as a whole, as by ``ORDER BY``: its partitions follow each other.
+    """
+    path = path or scratch_table_path(ordered.sparkSession, "ordered-rows")
+    ordered.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    tagged = (ordered.sparkSession.read.parquet(path).withColumn("_part", F.shiftright("_row", _ROW_BITS))
               .withColumn("_pos", F.col("_row") - F.shiftleft("_part", _ROW_BITS)))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     keyed = tagged.join(F.broadcast(offsets), "_part")
     return keyed.select((F.lit(start) + F.col("_offset") + F.col("_pos")).cast("long").alias(key),
-                        *[F.col(c) for c in df.columns])
+                        *[F.col(f"`{c}`") for c in ordered.columns])

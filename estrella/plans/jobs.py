@@ -11,9 +11,11 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estrella.operators import quality
-from estrella.plans import checks, facts, insights, refresh, reports, snapshot
+from estrella.plans import (checks, customers, facts, feeds, incident_types, insights, operations, refresh,
+                            reports, snapshot)
 from estrella.plans.warehouse import CourierWarehouse
 from estrella.session import warehouse_root
 from estrella.sources.readers import read_sources, scan_table
@@ -358,12 +360,41 @@ def daily_distinct_services_approx(spark: SparkSession, source_dir: str) -> Data
     return insights.daily_distinct_services_approx(scan_table(spark, source_dir, "estado_servicio"))
 
 
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Master records of customers; ``cliente_maestro`` stores which ids belong together."""
+    src = read_sources(spark, source_dir, ["cliente", "servicio"])
+    ids = _publish(spark, source_dir, customers.master_ids(src["cliente"]), "cliente_maestro")
+    return customers.customer_master(src["cliente"], src["servicio"], ids)
+
+
+def incident_status_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.incident_status_match(scan_table(spark, source_dir, "novedad_servicio"),
+                                            scan_table(spark, source_dir, "estado_servicio"))
+
+
+def courier_utilization_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.courier_utilization_daily(_milestones(spark, source_dir))
+
+
+def incident_type_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted incident types; ``novedad_servicio_completa`` stores the incidents with missing types filled."""
+    predicted = incident_types.predict_types(scan_table(spark, source_dir, "novedad_servicio"))
+    stored = _publish(spark, source_dir, incident_types.fill_types(predicted), "novedad_servicio_completa")
+    return stored.select("id", F.col("tipo_registrado").alias("tipo_novedad_id"), "tipo_predicho")
+
+
 # Loading jobs ----------------------------------------------------------------------
 
 def source_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.source_extract(spark, source_dir, f"{warehouse_store(spark, source_dir).root}/_staging")
 
 
+def query_result_table(spark: SparkSession, source_dir: str, query: str = feeds.SERVICE_HISTORY_QUERY,
+                       table: str = "servicio_estados") -> DataFrame:
+    """Store the result of a SQL query over the sources as a table of its own."""
+    return feeds.query_result_table(warehouse_store(spark, source_dir), read_sources(spark, source_dir), query, table)
+
+
 def warehouse_refresh(spark: SparkSession, source_dir: str, load_date=None) -> DataFrame:
     return refresh.warehouse_refresh(spark, read_sources(spark, source_dir), warehouse_store(spark, source_dir),
                                      load_date)

@@ -712,3 +712,56 @@ HOURLY_STATUS_STREAM_SQL = with_ctes(_TIMED, body="""
 SELECT date_trunc('hour', ts) AS ventana_inicio, estado_id, CAST(count(*) AS BIGINT) AS filas
 FROM timed WHERE registrado <= date_trunc('hour', ts) + INTERVAL 1 HOUR + INTERVAL 48 HOUR
 GROUP BY ALL ORDER BY ventana_inicio, estado_id""")
+
+
+# Customers: every pair of linked records first, then the closure of the pairs.
+CUSTOMER_MASTER_SQL = """
+WITH RECURSIVE valores AS (
+  SELECT cliente_id, 'nit' AS clase, regexp_replace(nit_cliente, '[^0-9]', '', 'g') AS valor FROM cliente
+  UNION ALL SELECT cliente_id, 'email', lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) FROM cliente
+), pares AS (
+  SELECT DISTINCT a.cliente_id AS a, b.cliente_id AS b FROM valores a JOIN valores b USING (clase, valor) WHERE valor <> ''
+), alcance AS (
+  SELECT cliente_id AS a, cliente_id AS b FROM cliente
+  UNION SELECT alcance.a, pares.b FROM alcance JOIN pares ON pares.a = alcance.b
+), grupos AS (SELECT a AS cliente_id, min(b) AS maestro_id FROM alcance GROUP BY a),
+uso AS (SELECT cliente_id, count(*) AS n FROM servicio GROUP BY cliente_id)
+SELECT maestro_id, count(*) AS registros,
+""" + ",\n".join(
+    f"  arg_min({c}, cliente_id) FILTER (regexp_matches({c}::VARCHAR, '\\S')) AS {c}" for c in
+    ["nombre", "nit_cliente", "tipo_cliente_id", "sector", "email", "telefono", "direccion", "nombre_contacto", "ciudad_id"]) + """,
+  CAST(coalesce(sum(n), 0) AS BIGINT) AS servicios
+FROM cliente JOIN grupos USING (cliente_id) LEFT JOIN uso USING (cliente_id) GROUP BY maestro_id"""
+
+_EVENTS = f"""eventos AS (
+  SELECT id, servicio_id, estado_id, CAST(epoch(fecha + CAST(left(hora, 8) AS TIME)) AS BIGINT) AS s
+  FROM estado_servicio WHERE fecha IS NOT NULL AND regexp_matches(hora, {TIME_OK})
+)"""
+
+INCIDENT_STATUS_MATCH_SQL = with_ctes(_EVENTS, body="""
+SELECT n.id AS novedad_id, n.servicio_id, e.id AS estado_servicio_id,
+       CAST(epoch(date_trunc('second', n.fecha_novedad)) AS BIGINT) - e.s AS desfase_segundos
+FROM novedad_servicio n LEFT JOIN eventos e ON e.servicio_id = n.servicio_id AND e.estado_id = 3
+QUALIFY row_number() OVER (PARTITION BY n.id ORDER BY abs(desfase_segundos), e.s, e.id) = 1""")
+
+# Busy time: what each service adds after the latest end of those that started before it.
+COURIER_UTILIZATION_DAILY_SQL = with_ctes(_EVENTS, """tramos AS (
+  SELECT v.id, v.mensajero_id, min(s) FILTER (estado_id = 2) AS a, min(s) FILTER (estado_id = 5) AS b
+  FROM eventos e JOIN servicio v ON v.id = e.servicio_id WHERE v.mensajero_id IS NOT NULL GROUP BY ALL HAVING b > a
+), dias AS (
+  SELECT mensajero_id, d, greatest(a, d * 86400) AS a, least(b, (d + 1) * 86400) AS b
+  FROM (SELECT *, unnest(range(a // 86400, (b - 1) // 86400 + 1)) AS d FROM tramos)
+), previos AS (
+  SELECT *, max(b) OVER (PARTITION BY mensajero_id, d ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS fin,
+    (SELECT count(*) FROM dias o WHERE o.mensajero_id = dias.mensajero_id AND o.d = dias.d AND o.a <= dias.a AND o.b > dias.a) AS n
+  FROM dias
+)""", body="""
+SELECT mensajero_id, CAST(DATE '1970-01-01' + CAST(d AS INTEGER) AS DATE) AS fecha, count(*) AS servicios,
+       CAST(sum(greatest(0, b - greatest(a, coalesce(fin, a)))) AS BIGINT) AS segundos_ocupado, max(n) AS maximo_simultaneo
+FROM previos GROUP BY mensajero_id, d""")
+
+QUERY_RESULT_TABLE_SQL = """
+SELECT row_number() OVER (ORDER BY servicio_id NULLS LAST, fecha NULLS LAST, hora NULLS LAST, estado_id NULLS LAST) - 1
+         AS key_servicio_estados,
+       servicio_id, cliente_id, mensajero_id AS mensajero_inicial_id, estado_id, fecha AS fecha_estado, hora AS hora_estado
+FROM estado_servicio e JOIN servicio s ON s.id = e.servicio_id"""

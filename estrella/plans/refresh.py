@@ -225,13 +225,14 @@ def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def _current_rows(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    """Rows of each bucket's current version."""
+    """Rows of each bucket's current version; folders of earlier versions are not read."""
     commits = spark.read.schema("bucket int, current string").parquet(f"{snapshot_path}/_commits")
-    current = commits.groupBy("bucket").agg(F.max("current").alias("version"))
+    current = commits.groupBy("bucket").agg(F.max("current").alias("version")).collect()  # one row per bucket
+    folders = [f"{r['version']}/{r['bucket']}" for r in current]
     schema = T.StructType(snapshot.SNAPSHOT_BODY_SCHEMA.fields + [T.StructField("version", T.StringType()),
                                                                   T.StructField("bucket", T.IntegerType())])
     return (spark.read.schema(schema).parquet(snapshot_path)
-            .join(F.broadcast(current), ["bucket", "version"], "left_semi").drop("version"))  # one row per bucket
+            .where(F.concat_ws("/", "version", "bucket").isin(folders)).drop("version"))
 
 
 def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:

@@ -54,6 +54,10 @@ CASES = [
     ("customer_churn_monthly", ref.CUSTOMER_CHURN_MONTHLY_SQL),
     ("courier_tenure_performance", ref.COURIER_TENURE_PERFORMANCE_SQL),
     ("branch_sla_breaches_daily", ref.BRANCH_SLA_BREACHES_DAILY_SQL),
+    ("customer_master", ref.CUSTOMER_MASTER_SQL),
+    ("incident_status_match", ref.INCIDENT_STATUS_MATCH_SQL),
+    ("courier_utilization_daily", ref.COURIER_UTILIZATION_DAILY_SQL),
+    ("query_result_table", ref.QUERY_RESULT_TABLE_SQL),
     ("open_backlog_daily", ref.OPEN_BACKLOG_DAILY_SQL),
     ("status_dwell_time", ref.STATUS_DWELL_TIME_SQL),
     ("courier_incident_rate", ref.COURIER_INCIDENT_RATE_SQL),
