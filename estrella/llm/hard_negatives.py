@@ -301,11 +301,14 @@ def best_in_windows(tree: HyperplaneTree, asked: DataFrame, k: int, same_label:
                     best.offer(part.column("id").to_numpy(), part.column("label").to_numpy(), _vectors(part.column("v")))
         yield from best.rows()
 
-    # Anchors of one range of leaves form a block, so that they mostly need the same leaves.
-    asked = settled(asked)
-    blocks = parts_for(asked.count(), ANCHORS_TOGETHER)
-    asked = settled(_placed(asked, nodes, square).repartitionByRange(blocks, "leaf", "id").drop("leaf")
-                    .withColumn("block", F.spark_partition_id().cast("long")))
+    # Anchors of neighbouring leaves form a block, so that they mostly need the same leaves. A leaf's
+    # anchors are spread over its share of the blocks by their hash.
+    asked = settled(_placed(asked, nodes, square))
+    before = F.sum("n").over(Window.orderBy("leaf")) - F.col("n")
+    counts = asked.groupBy("leaf").agg(F.count("*").alias("n")).select("leaf", "n", before.alias("before"))
+    place = F.col("before") + F.pmod(F.xxhash64("id"), F.col("n"))
+    asked = (asked.join(F.broadcast(counts), "leaf")  # one row for each leaf
+             .withColumn("block", F.floor(place / ANCHORS_TOGETHER)).drop("leaf", "n", "before"))
     pairs = asked.mapInArrow(search, "block long, leaf int").distinct()
     spread = F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))).alias("stripe")
     none = F.lit(None).cast("binary")
