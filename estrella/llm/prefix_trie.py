@@ -29,7 +29,7 @@ from estrella.llm.text_blocks import blocks
 
 # Nodes with more than this share of all turns among their members are at most so many.
 MOST_SHARED = 10_000
-LEAST_SHARED = 1_000
+LEAST_SHARED = 100
 # Turns of a subtree that are worked through at once, counted downwards.
 BAND_TURNS = 10_000
 QUEUED_ROWS = 200_000
