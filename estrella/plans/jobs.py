@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estrella.operators import quality
-from estrella.plans import (checks, customers, facts, feeds, incident_types, insights, operations, refresh,
-                            reports, snapshot)
+from estrella.plans import (checks, customers, facts, feeds, forecasts, incident_types, insights, operations,
+                            profiles, refresh, reports, snapshot)
 from estrella.plans.warehouse import CourierWarehouse
 from estrella.session import warehouse_root
 from estrella.sources.readers import read_sources, scan_table
@@ -376,6 +376,28 @@ def courier_utilization_daily(spark: SparkSession, source_dir: str) -> DataFrame
     return operations.courier_utilization_daily(_milestones(spark, source_dir))
 
 
+def status_path_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.status_path_frequency(scan_table(spark, source_dir, "servicio"),
+                                            scan_table(spark, source_dir, "estado_servicio"))
+
+
+def status_log_rolling_profile(spark: SparkSession, source_dir: str, days: int = 28) -> DataFrame:
+    """Store the profile of each date of the status log, then add up those of every span of days."""
+    path = f"{warehouse_store(spark, source_dir).root}/perfil_estado_servicio"
+    profiles.add_profiles(scan_table(spark, source_dir, "estado_servicio"), path)
+    return profiles.rolling_profile(spark, path, days)
+
+
+def city_demand_forecast(spark: SparkSession, source_dir: str, **parameters) -> DataFrame:
+    """Expected services per branch city and day for four weeks; ``first_day`` says from when."""
+    src = read_sources(spark, source_dir, ["sede", "ciudad"])
+    return forecasts.city_demand_forecast(_milestones(spark, source_dir), src["sede"], src["ciudad"], **parameters)
+
+
+def delivery_time_promise(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecasts.delivery_time_promise(_milestones(spark, source_dir))
+
+
 def incident_type_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted incident types; ``novedad_servicio_completa`` stores the incidents with missing types filled."""
     predicted = incident_types.predict_types(scan_table(spark, source_dir, "novedad_servicio"))

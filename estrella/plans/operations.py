@@ -1,4 +1,4 @@
-"""Analyses for daily operations: incidents against the status log, and how busy couriers are."""
+"""Analyses for daily operations: incidents against the status log, busy couriers, and paths of services."""
 
 from __future__ import annotations
 
@@ -52,3 +52,25 @@ def courier_utilization_daily(milestones: DataFrame) -> DataFrame:
         F.max("en_curso").alias("maximo_simultaneo")).select(
         "mensajero_id", F.date_from_unix_date(F.col("dia").cast("int")).alias("fecha"), "servicios",
         "segundos_ocupado", "maximo_simultaneo")
+
+
+def status_path_frequency(servicio: DataFrame, estado_servicio: DataFrame) -> DataFrame:
+    """How many services took each path through the statuses, and their median time for it.
+
+    The log is dealt by ranges of service and time. Each range turns its part of a service into a
+    piece of the path, so only the finished pieces of a busy service meet. Paths are never shortened.
+    """
+    spark = servicio.sparkSession
+    once = status_events(estado_servicio).where("ts_s is not null").distinct()
+    ranged = (once.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "servicio_id", "ts_s", "estado_id")
+              .select("servicio_id", "ts_s", "estado_id", F.spark_partition_id().alias("tramo")))
+    pieces = ranged.groupBy("servicio_id", "tramo").agg(
+        F.array_sort(F.collect_list(F.struct("ts_s", "estado_id"))).alias("pasos")).select(
+        "servicio_id", F.struct("tramo", F.array_join(F.col("pasos.estado_id").cast("array<string>"), ">").alias("ruta")).alias("tramo"),
+        F.element_at("pasos", 1)["ts_s"].alias("desde"), F.element_at("pasos", -1)["ts_s"].alias("hasta"))
+    paths = pieces.groupBy("servicio_id").agg(
+        F.array_join(F.array_sort(F.collect_list("tramo"))["ruta"], ">").alias("ruta"),
+        (F.max("hasta") - F.min("desde")).alias("segundos"))
+    known = paths.join(servicio.select(F.col("id").alias("servicio_id")), "servicio_id", "left_semi")
+    return known.groupBy("ruta").agg(F.count("*").alias("servicios"), F.percentile("segundos", F.lit(0.5)).alias("mediana_segundos")
+                                     ).orderBy(F.desc("servicios"))

@@ -765,3 +765,10 @@ SELECT row_number() OVER (ORDER BY servicio_id NULLS LAST, fecha NULLS LAST, hor
          AS key_servicio_estados,
        servicio_id, cliente_id, mensajero_id AS mensajero_inicial_id, estado_id, fecha AS fecha_estado, hora AS hora_estado
 FROM estado_servicio e JOIN servicio s ON s.id = e.servicio_id"""
+
+
+STATUS_PATH_FREQUENCY_SQL = with_ctes(_EVENTS, """rutas AS (
+  SELECT servicio_id, string_agg(estado_id, '>' ORDER BY s, estado_id) AS ruta, max(s) - min(s) AS segundos
+  FROM (SELECT DISTINCT * FROM eventos) WHERE servicio_id IN (SELECT id FROM servicio) GROUP BY servicio_id
+)""", body="""
+SELECT ruta, count(*) AS servicios, median(segundos) AS mediana_segundos FROM rutas GROUP BY ruta ORDER BY servicios DESC""")

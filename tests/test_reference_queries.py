@@ -58,6 +58,7 @@ CASES = [
     ("incident_status_match", ref.INCIDENT_STATUS_MATCH_SQL),
     ("courier_utilization_daily", ref.COURIER_UTILIZATION_DAILY_SQL),
     ("query_result_table", ref.QUERY_RESULT_TABLE_SQL),
+    ("status_path_frequency", ref.STATUS_PATH_FREQUENCY_SQL),
     ("open_backlog_daily", ref.OPEN_BACKLOG_DAILY_SQL),
     ("status_dwell_time", ref.STATUS_DWELL_TIME_SQL),
     ("courier_incident_rate", ref.COURIER_INCIDENT_RATE_SQL),
