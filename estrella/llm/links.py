@@ -92,16 +92,23 @@ def link_groups(rows: DataFrame, compare: Callable[[list[bytes]], Linked]) -> Da
     return deal_groups(rows, GROUP_ROWS).mapInArrow(run, "a long, b long").distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every row is linked with a single smaller one, which has no smaller one itself."""
+    ends = links.select("u", F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(
+        links.select("v", F.lit(0).alias("smaller"), F.lit(1).alias("larger")))
+    met = ends.groupBy("u").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return met.where("smaller > 1 or smaller = 1 and larger = 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (smallest id reachable) of all rows that have links.
 
-    Alternates two steps until nothing changes: every row's larger neighbours are linked with its
+    Alternates two steps until only stars are left: every row's larger neighbours are linked with its
     smallest one, then the same for its smaller neighbours and itself. Chains shorten by half or
     more each time, and sums and minima are all that meets in one place.
     """
     links = settled(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct())
-    before = None
-    while True:
+    while not _all_stars(links):
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -109,9 +116,5 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(least, "u")
         links = settled(small.select("u", F.col("m").alias("v"))
                         .union(small.select(F.col("v").alias("u"), F.col("m").alias("v"))).where("u != v").distinct())
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if state == before:
-            break
-        before = state
     tops = links.select(F.col("v").alias("id")).distinct().select("id", F.col("id").alias("component"))
     return links.select(F.col("u").alias("id"), F.col("v").alias("component")).union(tops)
