@@ -3,8 +3,8 @@
 Records link when they share a value. Every record is first tied to the smallest record with the
 same value, which gives as many links as records instead of all pairs. The links are then turned
 into stars by two alternating steps: each record hands its larger neighbours to its smallest one,
-then its smaller neighbours. When nothing changes any more, every record points at the smallest of
-its group. The number of steps grows with the logarithm of the longest chain.
+then its smaller neighbours. When only stars are left, every record points at the smallest of its
+group. The number of steps grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -46,6 +46,14 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     return tied.where("high > low").distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every record is tied to a single smaller one, which is tied to none itself."""
+    ends = links.select(F.col("high").alias("id"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(
+        links.select("low", F.lit(0), F.lit(1)))
+    met = ends.groupBy("id").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return met.where("smaller > 1 or smaller = 1 and larger = 1").isEmpty()
+
+
 def linked_groups(values: DataFrame, record: str, value: str) -> DataFrame:
     """Smallest record of each record's group: ``record``, ``lider``.
 
@@ -55,11 +63,6 @@ def linked_groups(values: DataFrame, record: str, value: str) -> DataFrame:
     shared = values.where(F.col(record).isNotNull() & F.col(value).isNotNull()).select(
         F.col(record).alias("high"), F.col(value).alias("value"))
     links = _stored(with_least(shared, "value", "high", "low").where("high > low").select("high", "low").distinct())
-    state = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
-    before = state(links)
-    while True:
+    while not _all_stars(links):
         links = _stored(_star(_star(links, larger=True), larger=False))
-        after = state(links)
-        if after == before:
-            return links.select(F.col("high").alias(record), F.col("low").alias("lider"))
-        before = after
+    return links.select(F.col("high").alias(record), F.col("low").alias("lider"))
