@@ -40,7 +40,8 @@ def deal_groups(rows: DataFrame, limit: int) -> DataFrame:
     """Bring the rows of each group (``key``) of two or more together, as ``key``, ``part``, ``id``, ``data``.
 
     Groups beyond ``limit`` rows are dealt into blocks, and each pair of blocks becomes a part of its
-    own: every two rows still meet, and no task holds more than two blocks.
+    own: every two rows still meet, and no task holds more than two blocks. The smallest id comes
+    first, so that groups with the same rows are linked through the same one.
     """
     size = rows.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     rows = rows.join(size, "key").withColumn("_blocks", F.ceil(F.col("n") / limit).cast("int"))
@@ -48,7 +49,7 @@ def deal_groups(rows: DataFrame, limit: int) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1),
                         lambda other: F.least(own, other) * F.col("_blocks") + F.greatest(own, other))
     return (rows.withColumn("part", F.explode(pairs)).select("key", "part", "id", "data")
-            .repartition("key", "part").sortWithinPartitions("key", "part"))
+            .repartition("key", "part").sortWithinPartitions("key", "part", "id"))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
