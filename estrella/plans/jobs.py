@@ -475,3 +475,12 @@ def hourly_status_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _stream_root(spark, source_dir, "hourly")
     hourly.count_status_hours(spark, source_dir, root)
     return hourly.hourly_table(spark, root)
+
+
+def stalled_service_stream(spark: SparkSession, source_dir: str, limite_horas: int = 24) -> DataFrame:
+    """Open services without a further status for more than ``limite_horas``, from the log as a stream."""
+    from estrella.streaming import stalls
+
+    root = _stream_root(spark, source_dir, "stalls")
+    stalls.watch_services(spark, source_dir, scan_table(spark, source_dir, "servicio"), root, limite_horas)
+    return stalls.alerts_table(spark, root)

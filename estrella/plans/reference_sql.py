@@ -772,3 +772,14 @@ STATUS_PATH_FREQUENCY_SQL = with_ctes(_EVENTS, """rutas AS (
   FROM (SELECT DISTINCT * FROM eventos) WHERE servicio_id IN (SELECT id FROM servicio) GROUP BY servicio_id
 )""", body="""
 SELECT ruta, count(*) AS servicios, median(segundos) AS mediana_segundos FROM rutas GROUP BY ruta ORDER BY servicios DESC""")
+
+STALLED_SERVICES_SQL = """
+WITH pasos AS (
+  SELECT servicio_id, registrado AS desde, max(estado_id) AS estado_id,
+         lead(registrado) OVER (PARTITION BY servicio_id ORDER BY registrado) AS siguiente
+  FROM estado_servicio GROUP BY servicio_id, registrado),
+cierres AS (SELECT servicio_id, min(registrado) AS cierre FROM estado_servicio WHERE estado_id = 6 GROUP BY servicio_id)
+SELECT servicio_id, desde, estado_id
+FROM pasos LEFT JOIN cierres USING (servicio_id)
+WHERE servicio_id IN (SELECT id FROM servicio) AND (cierre IS NULL OR desde < cierre)
+  AND coalesce(siguiente, (SELECT max(registrado) FROM estado_servicio)) > desde + INTERVAL 24 HOUR"""
