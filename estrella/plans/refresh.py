@@ -51,7 +51,7 @@ def source_extract(spark: SparkSession, source_dir: str, staging_root: str) -> D
     return spark.createDataFrame(rows, schema)
 
 
-def _validate(tables: dict[str, DataFrame], only: list[str] | None = None) -> None:
+def validate_tables(tables: dict[str, DataFrame], only: list[str] | None = None) -> None:
     result = checks.warehouse_constraint_check(tables)
     if only is not None:
         result = result.where(F.col("tabla").isin(only))
@@ -94,7 +94,7 @@ def warehouse_refresh(spark: SparkSession, src: dict[str, DataFrame], store: Tab
     paths = _stage_dimensions(spark, src, store, version, load_date)
     dims = {name: spark.read.parquet(path) for name, path in paths.items()}
     paths.update(_stage_facts(spark, src, dims, store, version, load_date))
-    _validate({name: spark.read.parquet(path) for name, path in paths.items()})
+    validate_tables({name: spark.read.parquet(path) for name, path in paths.items()})
     store.publish(paths, version)
     return _counts(spark, paths, WAREHOUSE_TABLES)
 
@@ -105,7 +105,7 @@ def dimension_refresh(spark: SparkSession, src: dict[str, DataFrame], store: Tab
     version, load_date = new_version(), load_date or today(spark)
     paths = _stage_dimensions(spark, src, store, version, load_date)
     staged = {name: spark.read.parquet(path) for name, path in paths.items()}
-    _validate(staged, only=DIMENSIONS)
+    validate_tables(staged, only=DIMENSIONS)
     store.publish(paths, version)
     return _counts(spark, paths, DIMENSIONS)
 
@@ -124,7 +124,7 @@ def fact_refresh(spark: SparkSession, src: dict[str, DataFrame], store: TableSto
     dims = {d: spark.read.parquet(published[d]) for d in DIMENSIONS}
     version, load_date = new_version(), load_date or today(spark)
     paths = _stage_facts(spark, src, dims, store, version, load_date)
-    _validate({**dims, **{name: spark.read.parquet(path) for name, path in paths.items()}}, only=FACTS)
+    validate_tables({**dims, **{name: spark.read.parquet(path) for name, path in paths.items()}}, only=FACTS)
     store.publish(paths, version)
     return _counts(spark, paths, FACTS)
 
