@@ -72,7 +72,7 @@ def judge(block: TextBlock, max_lost: float = MAX_LOST) -> dict[str, np.ndarray]
     # Words inside repeated windows: a window's key holds its text's border only if it stays inside.
     in_window = np.zeros(len(starts) + 1, np.int64)
     if len(starts) >= WINDOW:
-        keys = shingle_hashes(block.hashes(starts, ends), WINDOW)
+        keys = shingle_hashes(block.separate_hashes(starts, ends), WINDOW)
         whole = np.flatnonzero(owner[:len(keys)] == owner[WINDOW - 1:])
         again, _ = _repeated(keys[whole], owner[whole])
         hit = whole[again]
@@ -86,7 +86,7 @@ def judge(block: TextBlock, max_lost: float = MAX_LOST) -> dict[str, np.ndarray]
     filled = line_words > 0
     line_start, line_end, line_words = line_start[filled], line_end[filled], line_words[filled]
     line_owner = block.text_of(line_start)
-    _, later = _repeated(block.hashes(line_start, line_end), line_owner)
+    _, later = _repeated(block.separate_hashes(line_start, line_end), line_owner)
 
     noisy = _range_sums(_NOISE[data], line_start, line_end) > MAX_MARKS_PER_WORD * line_words
     separators = _range_sums(data == ord("|"), line_start, line_end)
@@ -136,10 +136,13 @@ def clean_lines(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("d
     Words are runs of bytes other than space and tab to carriage return. A null or
     empty text has no words and fails the minimum. With ``with_text=False`` the
     cleaned text is null. Each document is judged alone, in its own task, so equal
-    rows get equal results and no rows move between tasks.
+    rows get equal results and no rows move between tasks. A ``keep`` column with the
+    name of a result column is returned as ``input_<name>``.
     """
-    columns = list(dict.fromkeys(keep))
-    source = docs.select(*[F.col(c) for c in columns], F.col(text).cast("string").alias("_text"))
+    results = {f.split()[0].lower() for f in SCHEMA.split(",")}
+    kept_names = {c: f"input_{c}" if c.lower() in results else c for c in keep}
+    columns = list(kept_names.values())
+    source = docs.select(*[F.col(c).alias(name) for c, name in kept_names.items()], F.col(text).cast("string").alias("_text"))
     kept_fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ a single text longer than the bound makes a larger block.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+# From this many bytes on, separate ranges are hashed cryptographically.
+LONG_RANGE = 512
 
 # Word separators: space and the control characters from tab to carriage return.
 SEPARATOR = np.zeros(256, dtype=bool)
@@ -121,6 +124,18 @@ class TextBlock:
             np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers[:len(self.data)], out=self._sums[1:])
         return mix((self._sums[ends] - self._sums[starts]) * inverse[starts])
 
+    def separate_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """As :meth:`hashes`, for ranges that do not overlap, and safe for texts made to collide.
+
+        Different ranges that share a polynomial hash whatever its base can be written down,
+        but only long ones, so those get a cryptographic hash.
+        """
+        found = self.hashes(starts, ends)
+        for i in np.flatnonzero(ends - starts >= LONG_RANGE):
+            digest = hashlib.blake2b(self.data[starts[i]:ends[i]], digest_size=8).digest()
+            found[i] = int.from_bytes(digest, "little")
+        return found
+
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` consecutive word hashes (across text borders too)."""

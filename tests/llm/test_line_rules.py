@@ -1,7 +1,10 @@
 import re
 from collections import Counter
 
-from estrella.llm.quality import clean_lines, document_verdicts
+import pyarrow as pa
+
+from estrella.llm.quality import clean_lines, document_verdicts, judge
+from estrella.llm.text_blocks import TextBlock
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -41,3 +44,18 @@ def test_lines_are_removed_and_documents_rejected(spark):
     assert rows[3]["kept"] and rows[3]["clean_text"].strip() == prose and rows[3]["n_failed_lines"] == 2
     assert not rows[4]["kept"] and not rows[4]["base_failed"]
     assert clean_lines(table.limit(0)).count() == 0
+
+
+def test_columns_named_like_results_are_kept_apart(spark):
+    table = spark.createDataFrame([(1, "some text", "x")], "doc_id long, text string, kept string")
+    row = clean_lines(table, keep=("doc_id", "kept")).select("doc_id", "input_kept", "kept").first()
+    assert tuple(row) == (1, "x", False)
+
+
+def test_lines_made_to_collide_count_as_different():
+    # Made-up lines: a Thue-Morse word and its complement share every polynomial hash modulo 2**64.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    text = word + "\n" + word.translate(str.maketrans("ab", "ba"))
+    block = TextBlock.from_arrow(pa.array([text, text + "\n" + word]))
+    assert len(set(block.hashes(*block.lines()).tolist())) == 1
+    assert judge(block, 0.5)["n_dup_lines"].tolist() == [0, 1]
