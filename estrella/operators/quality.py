@@ -8,8 +8,9 @@ with ``inline``, never by looping over collected data.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estrella.functions.numeric import percent
@@ -118,9 +119,14 @@ def row_counts(steps: Sequence[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def earliest_per_group(df: DataFrame, group: str, ts: str, tie: str, k: int = 3) -> DataFrame:
-    """Each group's range of ``ts`` and its ``k`` earliest rows (ties by ``tie``)."""
+    """Each group's range of ``ts`` and its ``k`` earliest rows (ties by ``tie``).
+
+    Rows equal in both are copies and count once. They share a rank, so every map task sends
+    only its own earliest rows and the table itself is not shuffled.
+    """
     ranges = df.groupBy(group).agg(F.min(ts).alias("min_ts"), F.max(ts).alias("max_ts"))
-    sample = top_per_group(df, [group], [F.asc(ts), F.asc(tie)], keep_ties=False, k=k)
+    rank = F.dense_rank().over(Window.partitionBy(group).orderBy(ts, tie))
+    sample = df.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank").dropDuplicates([group, ts, tie])
     return sample.join(ranges, group)
 
 
@@ -145,7 +151,8 @@ def constraint_violations(table: str, df: DataFrame, key: str, not_null: Sequenc
     """Violation counts of one table, one row per rule: pk, not_null:, length:, fk:.
 
     ``references`` maps a column to the dimension frame whose same-named key it
-    must name; NULL references are legal.
+    must name; NULL references are legal. The key and all references are counted
+    per value in one pass, so a frequent value costs one row in the join.
     """
     aggs = [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in not_null]
     aggs += [F.count_if(F.char_length(F.col(c)) > n).alias(f"length:{c}") for c, n in lengths.items()]
@@ -153,15 +160,19 @@ def constraint_violations(table: str, df: DataFrame, key: str, not_null: Sequenc
     rules = [F.struct(F.lit(a).alias("regla"), F.col(f"`{a}`").cast("long").alias("violaciones"))
              for a in [f"not_null:{c}" for c in not_null] + [f"length:{c}" for c in lengths]]
     parts = [single.select(F.inline(F.array(*rules)))] if rules else []
-    dup = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-           .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violaciones"))
-           .select(F.lit("pk").alias("regla"), "violaciones"))
-    parts.append(dup)
-    for column, dim in references.items():
-        orphans = reference_orphans(df, column, dim, column)
-        parts.append(orphans.select(F.lit(f"fk:{column}").alias("regla"),
-                                    F.col("huerfanos").alias("violaciones")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(F.lit(table).alias("tabla"), "regla", "violaciones")
+    columns = {"pk": key} | {f"fk:{c}": c for c in references}
+    entry = lambda rule, c: F.struct(F.lit(rule).alias("_rule"), F.col(c).cast("string").alias("_value"))
+    counted = (df.select(F.inline(F.array(*[entry(rule, c) for rule, c in columns.items()])))
+               .groupBy("_rule", "_value").agg(F.count(F.lit(1)).alias("_n")))
+    broken = F.col("_n") > 1
+    if references:
+        known = reduce(DataFrame.union, [dim.select(entry(f"fk:{c}", c).alias("_e")).select("_e.*")
+                                         for c, dim in references.items()])
+        known = known.where(F.col("_value").isNotNull()).distinct().withColumn("_known", F.lit(True))
+        counted = counted.join(known, ["_rule", "_value"], "left")
+        broken = F.when(F.col("_rule") == "pk", broken).otherwise(F.col("_value").isNotNull() & F.col("_known").isNull())
+    totals = counted.where(broken).agg(F.lit(0).alias("_"), *[
+        F.coalesce(F.sum(F.when(F.col("_rule") == rule, F.col("_n"))), F.lit(0)).alias(rule) for rule in columns])
+    parts.append(totals.select(F.inline(F.array(*[
+        F.struct(F.lit(rule).alias("regla"), F.col(f"`{rule}`").cast("long").alias("violaciones")) for rule in columns]))))
+    return reduce(DataFrame.union, parts).select(F.lit(table).alias("tabla"), "regla", "violaciones")

@@ -35,11 +35,15 @@ def unique_log_rows(estado_servicio: DataFrame) -> DataFrame:
     return estado_servicio.dropDuplicates(["id"])
 
 
+def _with_event_time(rows: DataFrame) -> DataFrame:
+    """The rows with a valid event time, as ``ts`` (timestamp_ntz)."""
+    timed = rows.withColumn("ts_s", event_seconds(F.col("fecha"), F.col("hora")))
+    return timed.where(F.col("ts_s").isNotNull()).withColumn("ts", seconds_to_ntz(F.col("ts_s")))
+
+
 def timed_log_rows(estado_servicio: DataFrame) -> DataFrame:
     """Distinct log rows with a valid event time, as ``ts`` (timestamp_ntz)."""
-    rows = unique_log_rows(estado_servicio).withColumn(
-        "ts_s", event_seconds(F.col("fecha"), F.col("hora")))
-    return rows.where(F.col("ts_s").isNotNull()).withColumn("ts", seconds_to_ntz(F.col("ts_s")))
+    return _with_event_time(unique_log_rows(estado_servicio))
 
 
 def clean_status_log(estado_servicio: DataFrame, servicio: DataFrame, estado: DataFrame) -> DataFrame:
@@ -160,7 +164,8 @@ def top_durations(snapshot: DataFrame, k: int = 5) -> DataFrame:
 
 
 def range_and_sample(estado_servicio: DataFrame, k: int = 3) -> DataFrame:
-    rows = timed_log_rows(estado_servicio)
+    """Per status code, its time range and ``k`` earliest rows; repeated rows need no removal first."""
+    rows = _with_event_time(estado_servicio)
     sample = quality.earliest_per_group(rows.select("estado_id", "id", "servicio_id", "ts"),
                                         "estado_id", "ts", "id", k)
     return sample.select("estado_id", "id", "servicio_id", "ts", "min_ts", "max_ts").orderBy(

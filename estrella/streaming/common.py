@@ -8,6 +8,14 @@ from pyspark.sql import types as T
 
 from estrella.sources.schemas import SOURCE_SCHEMAS
 
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+}
+
 
 def read_log_stream(spark: SparkSession, folder: str, table: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,19 +41,21 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(path)
 
 
-def first_seen(rows: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
-    """Rows whose id no earlier batch has stored.
+def run_to_end(writer) -> None:
+    """Start a stream that processes everything available, then wait for it to finish.
 
-    Looks at the stored table rather than at a bounded memory, so a copy is found however late it
-    comes, and no row is lost for being old. A replayed batch does not see its own first attempt.
+    Its state, if it keeps any, lies in RocksDB: on the executors' disks, with a bounded share of
+    their memory, and saved in the checkpoint folder, from which a lost executor's part is restored.
     """
-    before = stored.where(F.col("batch") < batch_id).select(F.col("id").alias("_seen"))
-    return rows.join(before, F.col("id").eqNullSafe(F.col("_seen")), "left_anti")
-
-
-def run_to_end(writer) -> None:
-    """Start a stream that processes everything available, then wait for it to finish."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    spark = SparkSession.active()
+    before = {name: spark.conf.get(name, None) for name in STATE_CONF}
+    for name, value in STATE_CONF.items():
+        spark.conf.set(name, value)
+    try:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     if query.exception() is not None:
         raise query.exception()

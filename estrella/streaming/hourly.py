@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estrella.functions.clock import event_seconds, seconds_to_ntz
-from estrella.streaming.common import first_seen, read_batches, read_log_stream, run_to_end, write_batch
+from estrella.streaming.common import read_batches, read_log_stream, run_to_end, write_batch
 
 WINDOW_SECONDS = 3600
 COUNTED_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("ventana_inicio", T.TimestampNTZType()),
@@ -35,10 +35,9 @@ def count_status_hours(spark: SparkSession, source_folder: str, out_root: str,
     write_batch(spark.createDataFrame([], COUNTED_SCHEMA), path, -1)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = read_batches(spark, path, COUNTED_SCHEMA)
-        write_batch(first_seen(batch.dropDuplicates(["id"]), stored, batch_id), path, batch_id)
+        write_batch(batch, path, batch_id)
 
-    run_to_end(timed.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out_root}/_progress"))
+    run_to_end(timed.dropDuplicates(["id"]).writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out_root}/_progress"))
 
 
 def hourly_table(spark: SparkSession, out_root: str, closed_only: bool = False) -> DataFrame:

@@ -1,9 +1,10 @@
 """Streaming ingest of the status log into a clean table and a quarantine table.
 
 Rows are validated as in :func:`estrella.plans.checks.clean_status_log` against
-fixed lookups of services and status codes. Copies of a row id are dropped by
-comparing ids with those already stored, so a copy arriving in a later batch, or
-after a restart, adds nothing, and files may arrive in any order of time.
+fixed lookups of services and status codes. The stream's state remembers every
+row id, without a time limit, so a copy arriving in a later batch, or after a
+restart, adds nothing, and files may arrive in any order of time. A batch costs
+as much as its own rows, however long the stored tables have grown.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estrella.plans.checks import clean_status_log
-from estrella.streaming.common import first_seen, read_batches, read_log_stream, run_to_end, write_batch
+from estrella.streaming.common import read_batches, read_log_stream, run_to_end, write_batch
 
 CHECKED_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("servicio_id", T.LongType()),
@@ -32,10 +33,9 @@ def ingest_status_log(spark: SparkSession, source_folder: str, servicio: DataFra
     write_batch(spark.createDataFrame([], CHECKED_SCHEMA), path, -1)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = read_batches(spark, path, CHECKED_SCHEMA)
-        write_batch(first_seen(clean_status_log(batch, servicio, estado), stored, batch_id), path, batch_id)
+        write_batch(clean_status_log(batch, servicio, estado), path, batch_id)
 
-    run_to_end(stream.writeStream.foreachBatch(each_batch)
+    run_to_end(stream.dropDuplicates(["id"]).writeStream.foreachBatch(each_batch)
                .option("checkpointLocation", f"{out_root}/_progress"))
 
 
