@@ -5,6 +5,8 @@ document and names the licence family whose notices it resembles, or none. It le
 from notice templates in many variations and from ordinary lines of the corpus, and its
 scores are calibrated on lines it has not seen: below the calibrated limit a line is
 unknown. A comparison with the family's templates then confirms or rejects what is left.
+Kindred licences differ in a few words only, so a notice must also hold the words that tell
+its family from the others, and none that deny the licence.
 
 Notices are often wrapped. The lines of a paragraph, up to one without words, are therefore
 also joined and read together, in runs long enough for every template.
@@ -12,6 +14,7 @@ also joined and read together, in runs long enough for every template.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,24 +40,76 @@ TEMPLATES = {
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
             "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "lgpl": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+             "SPDX-License-Identifier: LGPL-3.0-or-later"],
+    "agpl": ["This work is licensed under the GNU Affero General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+             "SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "isc": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+            "SPDX-License-Identifier: ISC"],
+    "epl-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+                "SPDX-License-Identifier: EPL-2.0"],
+    "bsl-1.0": ["Distributed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: BSL-1.0"],
+    "unlicense": ["This is free and unencumbered software released into the public domain.", "SPDX-License-Identifier: Unlicense"],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
                 "SPDX-License-Identifier: MPL-2.0"],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "Text is available under the Creative Commons Attribution-ShareAlike License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
     "cc0": ["Released into the public domain under CC0 1.0.", "To the extent possible under law, the author has waived all copyright to this work."],
     "reserved": ["All rights reserved.", "Copyright by the authors. All rights reserved.",
                  "No part of this publication may be reproduced without prior written permission of the publisher."],
 }
 FAMILIES = list(TEMPLATES)
-VARIATIONS = 60
+
+# Conditions that tell kindred licences apart, as they read once case and punctuation are gone.
+LESSER, AFFERO = r"lesser general|library general|\blgpl", r"affero|\bagpl"
+NON_COMMERCIAL, SHARE_ALIKE, NO_CHANGES = r"non ?commercial|\bby nc\b", r"share ?alike|\bby (nc )?sa\b", r"no ?deriv|\bby (nc )?nd\b"
+GNU, COMMONS = r"general public licen|gpl", r"creative commons|\bcc by\b"
+# What a notice of each family must hold, all of it, and what it must not hold.
+TOLD_BY = {
+    "apache-2.0": ([r"\bapache\b"], []),
+    "mit": ([r"\bmit\b|free of charge"], []),
+    "bsd": ([r"\bbsd\b|source and binary"], []),
+    "gpl": ([GNU], [LESSER, AFFERO]),
+    "lgpl": ([GNU, LESSER], [AFFERO]),
+    "agpl": ([GNU, AFFERO], [LESSER]),
+    "isc": ([r"\bisc\b|with or without fee"], []),
+    "epl-2.0": ([r"\beclipse\b|\bepl\b"], []),
+    "bsl-1.0": ([r"\bboost\b|\bbsl\b"], []),
+    "unlicense": ([r"unlicense|unencumbered"], []),
+    "mpl-2.0": ([r"\bmozilla\b|\bmpl\b"], []),
+    "cc-by": ([COMMONS], [NON_COMMERCIAL, SHARE_ALIKE, NO_CHANGES]),
+    "cc-by-sa": ([COMMONS, SHARE_ALIKE], [NON_COMMERCIAL, NO_CHANGES]),
+    "cc-by-nc": ([COMMONS, NON_COMMERCIAL], [SHARE_ALIKE, NO_CHANGES]),
+    "cc-by-nd": ([COMMONS, NO_CHANGES], [NON_COMMERCIAL, SHARE_ALIKE]),
+    "cc-by-nc-sa": ([COMMONS, NON_COMMERCIAL, SHARE_ALIKE], [NO_CHANGES]),
+    "cc-by-nc-nd": ([COMMONS, NON_COMMERCIAL, NO_CHANGES], [SHARE_ALIKE]),
+    "cc0": ([r"\bcc0\b|waived all copyright"], []),
+    "reserved": ([r"rights reserved|without prior written permission"], []),
+}
+# "Not licensed under", "no longer available under" and the like.
+DENIED = re.compile(r"\b(not|never|no longer|isn t|aren t|wasn t) (\w+ ){0,2}"
+                    r"(licensed|released|distributed|available|published|provided|covered|governed|subject) (under|by|to)\b")
+VARIATIONS = 40
 # Bound of the sample of ordinary lines to learn from.
 ORDINARY_LINES = 4_000
 BUCKETS = 1 << 13
 # Share of ordinary lines that may pass the calibrated limit.
 FALSE_ALARMS = 0.001
+# Share of template variations that may stay below it.
+MISSED_NOTICES = 0.005
 # A notice is confirmed when it and a template share this much of their word pairs.
 MIN_SIMILARITY = 0.6
+# Families below this probability are not compared with a notice.
+LIKELY = 0.01
 # Words of the longest wrapped notice: the longest template with some words in between.
 NOTICE_WORDS = 3 * max(len(t.split()) for family in TEMPLATES.values() for t in family) // 2
 
@@ -65,7 +120,7 @@ _FOLDED[:128][~np.isin(np.arange(128), [*range(48, 58), *range(65, 91), *range(9
 @dataclass
 class NoticeModel:
     weights: np.ndarray  # n-gram buckets x families, and a last row of constants
-    limit: float         # least probability of a known family
+    limit: float         # least probability of any known family
 
 
 def _features(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -95,8 +150,8 @@ def _scores(grams: np.ndarray, owner: np.ndarray, weights: np.ndarray) -> np.nda
     return (grown / grown.sum(axis=1, keepdims=True))[:, :-1]
 
 
-def _joined_lines(block: TextBlock, weights: np.ndarray, limit: float) -> Iterator[tuple[list[tuple[int, int]], int, float]]:
-    """Runs of two and more lines of a paragraph that resemble a notice: their lines, family and score."""
+def _joined_lines(block: TextBlock, weights: np.ndarray, limit: float) -> Iterator[tuple[list[tuple[int, int]], np.ndarray]]:
+    """Runs of two and more lines of a paragraph that resemble a notice: their lines and scores."""
     folded = TextBlock(_FOLDED[block.data], block.bounds)
     line_start, line_end = folded.lines()
     starts, ends = folded.words()
@@ -122,9 +177,9 @@ def _joined_lines(block: TextBlock, weights: np.ndarray, limit: float) -> Iterat
         margin = np.hstack([margin, np.zeros((len(margin), 1))])
         grown = np.exp(margin - margin.max(axis=1, keepdims=True))
         scores = (grown / grown.sum(axis=1, keepdims=True))[:, :-1]
-        for i in np.flatnonzero(scores.max(axis=1) >= limit).tolist():
+        for i in np.flatnonzero(scores.sum(axis=1) >= limit).tolist():
             lines = slice(top[i], last[i] + 1)
-            yield list(zip(line_start[lines].tolist(), line_end[lines].tolist())), int(scores[i].argmax()), float(scores[i].max())
+            yield list(zip(line_start[lines].tolist(), line_end[lines].tolist())), scores[i]
         # One more line, unless those between the first and the last would hold a whole notice.
         longer = goes_on[last] & (first[last + 1] - first[top + 1] < NOTICE_WORDS)
         top, last = top[longer], last[longer] + 1
@@ -160,21 +215,30 @@ def fit(ordinary: list[str]) -> NoticeModel:
     x[:, -1] = 1
     target = (labels[:, None] == np.arange(len(FAMILIES))).astype(np.float32)[:len(x)]
     w = np.zeros((BUCKETS + 1, len(FAMILIES)), np.float32)
+    w[-1] = -1 - np.log(len(FAMILIES))  # set, not learnt: a line of unseen words is no notice
+    step = np.zeros_like(w[:-1])
     for _ in range(150):
         margin = np.hstack([x @ w, np.zeros((len(x), 1), np.float32)])
         p = np.exp(margin - margin.max(axis=1, keepdims=True))
         p /= p.sum(axis=1, keepdims=True)
-        w += 4 * (x.T @ (target - p[:, :-1]) / len(x) - 1e-5 * w)
+        step = 0.9 * step + x[:, :-1].T @ (target - p[:, :-1]) / len(x) - 1e-5 * w[:-1]
+        w[:-1] += 4 * step
     limit = 0.5
     if tested:
         grams, owner, *_ = _features(TextBlock.of([t.replace("\n", " ") for t in tested]))
-        seen = _scores(grams, owner, w).max(axis=1)
+        seen = _scores(grams, owner, w).sum(axis=1)
         limit = max(limit, float(np.quantile(seen, 1 - FALSE_ALARMS))) if len(seen) else limit
-    return NoticeModel(w, min(limit, 0.9))
+    # However odd some ordinary lines are, nearly all variations of the templates must pass.
+    notices = 1 - p[target.any(axis=1), -1]
+    return NoticeModel(w, min(limit, 0.9, float(np.quantile(notices, MISSED_NOTICES))))
+
+
+def _folded_words(line: str) -> list[str]:
+    return _FOLDED[np.frombuffer(line.encode("utf-8"), np.uint8)].tobytes().decode("utf-8", "replace").split()
 
 
 def _pairs(line: str) -> set[tuple[str, str]]:
-    words = _FOLDED[np.frombuffer(line.encode("utf-8"), np.uint8)].tobytes().decode("utf-8", "replace").split()
+    words = _folded_words(line)
     return set(zip(words, words[1:])) or {(w, "") for w in words}
 
 
@@ -188,11 +252,30 @@ def _similarity(line: str, templates: list[set]) -> float:
     return max(len(found & t) / len(t) for t in templates)
 
 
+def _told_apart(line: str, family: str) -> bool:
+    """Whether the line holds what distinguishes the family, and does not deny the licence."""
+    plain = " ".join(_folded_words(line))
+    needed, barred = TOLD_BY[family]
+    return (all(re.search(p, plain) for p in needed) and not any(re.search(p, plain) for p in barred)
+            and not DENIED.search(plain))
+
+
+def _named_family(line: str, scores: np.ndarray, known: dict[str, list[set]]) -> tuple[str, float, bool]:
+    """Family, similarity and whether it is confirmed: the likeliest family that can be, or else the likeliest."""
+    likely = [FAMILIES[k] for k in np.argsort(-scores, kind="stable").tolist() if scores[k] >= LIKELY]
+    for family in likely:
+        near = _similarity(line, known[family])
+        if near >= MIN_SIMILARITY and _told_apart(line, family):
+            return family, near, True
+    best = FAMILIES[int(scores.argmax())]
+    return best, _similarity(line, known[best]), False
+
+
 def scan_notices(docs: DataFrame, model: NoticeModel, text: str = "text") -> DataFrame:
     """Replace the text column by the licence notices that each document holds.
 
-    Adds ``notices`` (start and end byte, family, score, similarity to the closest template,
-    confirmed), ``licence`` (family of the best confirmed notice, ``unknown`` if there are only
+    Adds ``notices`` (start and end byte, family, probability of being a notice as ``score``,
+    similarity to the closest template, confirmed), ``licence`` (family of the best confirmed notice, ``unknown`` if there are only
     unconfirmed ones, null if there are none) and ``n_families`` of confirmed notices. A notice is a
     line, or several lines of a paragraph that only together are confirmed. Null and empty texts have
     no notices. Existing columns of these names are replaced.
@@ -209,18 +292,18 @@ def scan_notices(docs: DataFrame, model: NoticeModel, text: str = "text") -> Dat
             found: list[list[dict]] = [[] for _ in range(block.count)]
             grams, owner, start, end = _features(block)
             scores = _scores(grams, owner, model.weights)
-            for i in np.flatnonzero(scores.max(axis=1) >= model.limit) if len(scores) else ():
-                family, doc = FAMILIES[int(scores[i].argmax())], int(block.text_of(start[i:i + 1])[0])
-                near = _similarity(block.data[start[i]:end[i]].tobytes().decode("utf-8", "replace"), known[family])
+            read = lambda a, b: block.data[a:b].tobytes().decode("utf-8", "replace")
+            for i in np.flatnonzero(scores.sum(axis=1) >= model.limit) if len(scores) else ():
+                doc = int(block.text_of(start[i:i + 1])[0])
+                family, near, confirmed = _named_family(read(start[i], end[i]), scores[i], known)
                 found[doc].append({"start": int(start[i] - block.bounds[doc]), "stop": int(end[i] - block.bounds[doc]),
-                                   "family": family, "score": float(scores[i].max()), "similarity": near,
-                                   "confirmed": near >= MIN_SIMILARITY})
+                                   "family": family, "score": float(scores[i].sum()), "similarity": near,
+                                   "confirmed": confirmed})
             wrapped = []
-            for lines, k, score in _joined_lines(block, model.weights, model.limit):
-                read = lambda a, b: _similarity(block.data[a:b].tobytes().decode("utf-8", "replace"), known[FAMILIES[k]])
-                near = read(lines[0][0], lines[-1][1])
-                if near >= MIN_SIMILARITY and near > max(read(a, b) for a, b in lines):
-                    wrapped.append((-near, lines[-1][1] - lines[0][0], lines[0][0], FAMILIES[k], score))
+            for lines, chances in _joined_lines(block, model.weights, model.limit):
+                family, near, confirmed = _named_family(read(lines[0][0], lines[-1][1]), chances, known)
+                if confirmed and near > max(_similarity(read(a, b), known[family]) for a, b in lines):
+                    wrapped.append((-near, lines[-1][1] - lines[0][0], lines[0][0], family, float(chances.sum())))
             for near, size, a, family, score in sorted(wrapped):  # the closest first, then the shortest
                 doc = int(block.text_of(np.array([a]))[0])
                 a -= int(block.bounds[doc])
@@ -242,11 +325,17 @@ def scan_notices(docs: DataFrame, model: NoticeModel, text: str = "text") -> Dat
 
 
 def ordinary_lines(docs: DataFrame, text: str = "text", limit: int = ORDINARY_LINES) -> list[str]:
-    """One line of up to ``limit`` documents, chosen by hash."""
+    """One line of up to ``limit`` different documents, chosen by hash.
+
+    Only about twice as many rows as needed are passed on to be ordered, however large the table is.
+    """
     rows = docs.select(F.col(text).cast("string").alias("t")).where("t is not null").withColumn("h", F.xxhash64("t"))
     lines = F.split("t", "\n")
     line = F.element_at(lines, (F.pmod(F.col("h"), F.size(lines)) + 1).cast("int"))
-    return [r["line"] for r in rows.select("h", F.substring(line, 1, 2000).alias("line")).orderBy("h").limit(limit).collect()]
+    share = min(1.0, 2 * limit / max(1, docs.count()))
+    near = rows.where(F.pmod("h", F.lit(1 << 30)) < share * (1 << 30))
+    sample = near.groupBy("h").agg(F.min(F.substring(line, 1, 2000)).alias("line")).orderBy("h").limit(limit)
+    return [r["line"] for r in sample.collect()]
 
 
 def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:

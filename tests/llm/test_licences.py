@@ -47,3 +47,42 @@ def test_wrapped_notices(spark):
     got = {r["id"]: r["licence"] for r in licences.scan_notices(spark.createDataFrame(rows, "id long, text string"), model).collect()}
     assert got.pop(len(rows) - 1) != "bsd"
     assert got == want
+
+
+# Notices of kindred licences, and sentences that deny one; all made up for the test.
+KINDRED = {
+    "This library is licensed under the GNU Lesser General Public License, version 2.1.": "lgpl",
+    "This program is licensed under the GNU Affero General Public License, version 3.": "agpl",
+    "This work is licensed under the GNU General Public License, version 2.": "gpl",
+    "Licensed under CC BY 4.0.": "cc-by",
+    "Licensed under CC BY-ND 4.0.": "cc-by-nd",
+    "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": "cc-by-nc-nd",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "cc-by-nd",
+    "SPDX-License-Identifier: EPL-2.0": "epl-2.0",
+    "SPDX-License-Identifier: MPL-2.0": "mpl-2.0",
+    "Copyright 2021 Acme SA. Licensed under CC BY 4.0.": "cc-by",
+}
+DENIED = ["This file is not licensed under the GNU General Public License.", "This work is no longer licensed under CC BY 4.0.",
+          "SPDX-License-Identifier: Zlib-2.0", "It was never released under the MIT License."]
+
+
+def test_kindred_and_denied_licences(spark):
+    lines = [*KINDRED, *DENIED]
+    table = spark.createDataFrame(list(enumerate(lines)), "id long, text string")
+    model = licences.fit(["the cat sat", "a line of text", "nothing to see here"] * 50)
+    got = {lines[r["id"]]: r for r in licences.scan_notices(table, model).collect()}
+    assert {line: got[line]["licence"] for line in KINDRED} == KINDRED
+    assert not [line for line in DENIED if any(n["confirmed"] for n in got[line]["notices"])]
+
+
+def test_every_template_tells_its_own_family_only():
+    for family, templates in licences.TEMPLATES.items():
+        for template in templates:
+            assert licences._told_apart(template, family), template
+
+
+def test_sample_of_lines_is_bounded_and_counts_copies_once(spark):
+    table = spark.range(3000).selectExpr("if(id % 3 = 0, 'copied', concat('line ', id)) text")
+    lines = licences.ordinary_lines(table, limit=100)
+    assert len(lines) == len(set(lines)) == 100
