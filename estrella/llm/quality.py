@@ -24,14 +24,31 @@ WINDOW = 5
 
 # A line fails the punctuation rule above this many noise marks per word.
 MAX_MARKS_PER_WORD = 0.4
-# A line is navigation when it has this many menu separators, one per three words at least.
+# A line is navigation when it has this many menu separators, one per three words at least:
+# | anywhere, the others only as words of their own.
 MIN_SEPARATORS = 3
+SEPARATORS = [mark.encode() for mark in (">", "/", "·", "•", "›", "»", "→")]
+# So are this many lines in a row, each of a few short words and without a sentence's end.
+MENU_LINES = 5
+MENU_WORDS = 3
+MENU_BYTES = 40
+SENTENCE_ENDS = [mark.encode() for mark in (".", "!", "?", ":", ";", ",", "\"", ")", "…", "»", "”", "“", "’", "。", "！", "？", "、", "，")]
 # Boilerplate notices are short lines that contain one of these phrases.
 BOILERPLATE_WORDS = 40
-BOILERPLATE = re.compile(
-    rb"all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|accept (?:all )?cookies"
-    rb"|enable javascript|subscribe to our|sign up for our|skip to (?:main )?content"
-    rb"|licensed under|released under the|share (?:this )?on (?:facebook|twitter)", re.IGNORECASE)
+BOILERPLATE = re.compile("|".join([
+    # English
+    r"all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|accept (?:all )?cookies",
+    r"enable javascript|subscribe to our|sign up for our|skip to (?:main )?content",
+    r"licensed under|released under the|share (?:this )?on (?:facebook|twitter)",
+    # Spanish and Portuguese
+    r"todos (?:los derechos reservados|os direitos reservados)|pol(?:í|i)tica de (?:privacida(?:d|de)|cookies)",
+    r"aceptar (?:todas )?(?:las )?cookies|aceitar (?:todos )?(?:os )?cookies|(?:condiciones|termos) de uso|suscr(?:í|i)bete a",
+    # French
+    r"tous droits r(?:é|É|e)serv(?:é|É|e)s|politique de confidentialit(?:é|É|e)|accepter (?:tous )?les cookies",
+    r"conditions (?:générales )?d['’]utilisation|abonnez-vous (?:à|a) notre",
+    # German
+    r"alle rechte vorbehalten|datenschutzerkl(?:ä|Ä|ae)rung|nutzungsbedingungen|cookies akzeptieren|newsletter abonnieren",
+]).encode(), re.IGNORECASE)
 MAX_LOST = 0.5
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -60,6 +77,26 @@ def _repeated(keys: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return again, later
 
 
+def _ends_with(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, marks: list[bytes], alone: bool = False) -> np.ndarray:
+    """Which spans end with one of the marks, or with ``alone`` are nothing else."""
+    found = np.zeros(len(starts), dtype=bool)
+    for mark in marks:
+        size = ends - starts
+        at = np.flatnonzero(size == len(mark) if alone else size >= len(mark))
+        for i, byte in enumerate(reversed(mark), 1):
+            at = at[data[ends[at] - i] == byte]
+        found[at] = True
+    return found
+
+
+def _menu_runs(short: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Lines within MENU_LINES or more short lines in a row of one text."""
+    new = np.ones(len(short), dtype=bool)
+    new[1:] = (short[1:] != short[:-1]) | (texts[1:] != texts[:-1])
+    run = np.cumsum(new) - 1
+    return short & (np.bincount(run, minlength=1)[run] >= MENU_LINES)
+
+
 def judge(block: TextBlock, max_lost: float = MAX_LOST) -> dict[str, np.ndarray]:
     """Counts, failed lines and verdict of every text of a block."""
     data, n = block.data, block.count
@@ -90,7 +127,12 @@ def judge(block: TextBlock, max_lost: float = MAX_LOST) -> dict[str, np.ndarray]
 
     noisy = _range_sums(_NOISE[data], line_start, line_end) > MAX_MARKS_PER_WORD * line_words
     separators = _range_sums(data == ord("|"), line_start, line_end)
+    first = first[filled]
+    separators += _range_sums(_ends_with(data, starts, ends, SEPARATORS, alone=True), first, first + line_words)
     menu = (separators >= MIN_SEPARATORS) & (3 * separators >= line_words)
+    final = ends[first + line_words - 1]
+    short = (line_words <= MENU_WORDS) & (final - starts[first] <= MENU_BYTES)
+    menu |= _menu_runs(short & ~_ends_with(data, starts[first], final, SENTENCE_ENDS), line_owner)
     notice = np.zeros(len(line_start), dtype=bool)
     for i in np.flatnonzero(line_words <= BOILERPLATE_WORDS):
         notice[i] = BOILERPLATE.search(data[line_start[i]:line_end[i]].tobytes()) is not None

@@ -59,3 +59,18 @@ def test_lines_made_to_collide_count_as_different():
     block = TextBlock.from_arrow(pa.array([text, text + "\n" + word]))
     assert len(set(block.hashes(*block.lines()).tolist())) == 1
     assert judge(block, 0.5)["n_dup_lines"].tolist() == [0, 1]
+
+
+def test_menus_and_notices_of_several_languages():
+    # Made-up pages: lines that stand between two of prose.
+    prose = "Una línea de texto corriente que nadie querría perder de vista aquí"
+    gone = ["Inicio › Noticias › Deportes › Fútbol", "Home > News > Sport > Chess", "Start · Wetter · Politik · Kultur",
+            "Todos los derechos reservados", "© 2020 Tous droits réservés", "Es gilt unsere Datenschutzerklärung", "Política de cookies"]
+    menu = ["Home", "About us", "", "News", "Contact", "Log in"]
+    verse = ["Sleep,", "little one.", "Sleep,", "my own.", "Asleep?", "黄昏。", "夜。"]
+    few = ["Chapter one", "The road", "Morning"]
+    stays = ["The ratio was 3 / 4 in most of the towns", "La col·lecció és molt il·lustrada", "Il dit « oui » puis « non »."]
+    texts = ["\n".join([prose, line, prose]) for line in gone] + ["\n".join([prose, *menu, prose])]
+    texts += ["\n".join([prose, *lines, prose]) for lines in (verse, few, stays)] + ["Home\nNews\nSport", "Home\nNews", ""]
+    found = judge(TextBlock.from_arrow(pa.array(texts)))
+    assert found["n_failed_lines"].tolist() == [1] * len(gone) + [5, 0, 0, 0, 0, 0, 0]
