@@ -17,7 +17,7 @@ from estrella.operators import quality
 from estrella.plans import (checks, customers, facts, feeds, forecasts, incident_types, insights, operations,
                             profiles, refresh, reports, snapshot)
 from estrella.plans.warehouse import CourierWarehouse
-from estrella.session import warehouse_root
+from estrella.session import scratch_table_path, warehouse_root
 from estrella.sources.readers import read_sources, scan_table
 from estrella.sources.sinks import TableStore
 
@@ -247,8 +247,13 @@ def customer_tax_id_duplicates(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def warehouse_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
-    return checks.warehouse_constraint_check(w.tables())
+    """Violations in all eleven tables, each built and written once, as several rules read it."""
+    built = {}
+    for name, df in _wh(spark, source_dir).tables().items():
+        path = scratch_table_path(spark, name)
+        df.write.parquet(path)
+        built[name] = spark.read.parquet(path)
+    return checks.warehouse_constraint_check(built)
 
 
 # Further analyses ------------------------------------------------------------------
