@@ -1,10 +1,11 @@
 """Exact nearest neighbours by inner product, through a Voronoi join.
 
-A bounded set of pivot vectors divides the data into cells. Each cell is summarised by
-its pivot and the distance of its farthest vector. A query's products with the pivots
-give a score that its k best must reach; a cell whose summary cannot reach it is left
-out. Only the remaining cells meet the query, in blocks that one task solves with a
-matrix product, and the best of all blocks are kept.
+A bounded set of pivot vectors divides the data into cells, and each block of vectors of
+one cell is summarised by its pivot and the distance of its farthest vector. A query's
+products with the pivots give a score that its k best must reach. The blocks are dealt into
+parts, and every part meets the queries, in blocks too: a task goes through its part with a
+matrix product for each two blocks, leaves out the queries that a block's summary cannot
+serve, and keeps the best so far. So queries travel once for each part, not for each cell.
 """
 
 from __future__ import annotations
@@ -17,10 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estrella.llm.shared_tables import settled
+from estrella.llm.shared_tables import parts_for
 
 MAX_PIVOTS = 512
 BLOCK_ROWS = 2_048
+# Rows of the data that meet the queries in one task, and the least number of such parts.
+PART_ROWS = 262_144
+MIN_PARTS = 32
 
 
 def usable(vector: Column) -> Column:
@@ -67,6 +71,48 @@ def _packed(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
             .mapInArrow(pack, "cell int, radius double, ids binary, vectors binary"))
 
 
+class _Best:
+    """The ``k`` best rows so far for each query of a block."""
+
+    def __init__(self, query_ids: pa.Buffer, queries: pa.Buffer, least: pa.Buffer, k: int):
+        self.k, self.ids = k, np.frombuffer(query_ids, np.int64)
+        self.queries = np.frombuffer(queries).reshape(len(self.ids), -1)
+        self.norms = np.sqrt((self.queries ** 2).sum(axis=1))
+        least = np.frombuffer(least)
+        self.limit = np.where(np.isfinite(least), least - 1e-9 * np.abs(least) - 1e-6, -np.inf)
+        self.at, self.found, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def meet(self, ids: np.ndarray, vectors: np.ndarray, pivot: np.ndarray, radius: float) -> None:
+        """Compare the queries with vectors that lie within ``radius`` of the pivot."""
+        most = self.queries @ pivot + self.norms * radius
+        rows = np.flatnonzero(most + 1e-9 * np.abs(most) + 1e-6 >= self.limit)
+        if not len(rows):
+            return
+        scores = self.queries[rows] @ vectors.T
+        own = np.flatnonzero(np.isin(ids, self.ids[rows]))
+        scores[:, own] = np.where(self.ids[rows][:, None] == ids[own], -np.inf, scores[:, own])
+        limit = self.limit[rows]
+        good = scores >= limit[:, None]
+        if len(ids) > self.k and np.count_nonzero(good) > 4 * self.k * len(rows):
+            good = scores >= np.maximum(limit, np.partition(scores, -self.k, axis=1)[:, -self.k])[:, None]
+        at, found = np.nonzero(good & (scores > -np.inf))
+        if not len(at):
+            return
+        at, found, scores = (np.concatenate([self.at, rows[at]]), np.concatenate([self.found, ids[found]]),
+                             np.concatenate([self.scores, scores[at, found]]))
+        order = np.lexsort((found, -scores, at))
+        at, found, scores = at[order], found[order], scores[order]
+        place = np.arange(len(at)) - np.searchsorted(at, at)
+        self.at, self.found, self.scores = (x[place < self.k] for x in (at, found, scores))
+        last = place == self.k - 1
+        self.limit[at[last]] = np.maximum(self.limit[at[last]], scores[last])
+
+    def rows(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.ids[self.at]), pa.array(self.found), pa.array(self.scores.astype(np.int64))],
+            names=["query_id", "vec_id", "score"])
+
+
 def best_products(data: DataFrame, queries: DataFrame, k: int = 5, id: str = "vec_id",
                   vector: str = "embedding") -> DataFrame:
     """The ``k`` rows of ``data`` with the highest inner product for each query, itself left out.
@@ -90,51 +136,46 @@ def best_products(data: DataFrame, queries: DataFrame, k: int = 5, id: str = "ve
               .orderBy(F.xxhash64("id")).limit(wanted).collect() or data.limit(1).collect())
     pivot_ids = np.array([r["id"] for r in picked])
     pivots = np.array([r["v"] for r in picked], dtype=np.float64)
-    blocks = settled(_packed(data, pivots))
-    reach = np.full(len(pivots), -1.0)  # cells without vectors are never needed
-    for row in blocks.groupBy("cell").agg(F.max("radius").alias("radius")).collect():  # at most MAX_PIVOTS rows
-        reach[row["cell"]] = row["radius"]
+    parts = max(MIN_PARTS, parts_for(n, PART_ROWS))
+    blocks = _packed(data, pivots).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))
 
-    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Queries of one cell, in a block, with each cell that may hold one of their best."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block of queries once for every part, with the score that the k best must reach."""
         for batch in batches:
-            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), np.int64)
-            q = np.frombuffer(b"".join(batch.column("vectors").to_pylist())).reshape(len(ids), -1)
-            if not len(ids):
-                continue
-            products = q @ pivots.T
-            others = np.where(ids[:, None] == pivot_ids, -np.inf, products)
-            least = np.sort(others, axis=1)[:, -k] if len(pivot_ids) >= k else np.full(len(ids), -np.inf)
-            most = products + np.sqrt((q ** 2).sum(axis=1))[:, None] * reach
-            use = most + 1e-9 * np.abs(most) + 1e-6 >= least[:, None]
-            cells = [c for c in range(len(pivots)) if reach[c] >= 0 and use[:, c].any()]
-            for c in cells:
-                rows = np.flatnonzero(use[:, c])
-                for some in np.array_split(rows, len(rows) // BLOCK_ROWS + 1):
+            for query_ids, queries in zip(batch.column("ids"), batch.column("vectors")):
+                ids = np.frombuffer(query_ids.as_buffer(), np.int64)
+                products = np.frombuffer(queries.as_buffer()).reshape(len(ids), -1) @ pivots.T
+                products[ids[:, None] == pivot_ids] = -np.inf
+                least = np.sort(products, axis=1)[:, -k] if len(pivot_ids) >= k else np.full(len(ids), -np.inf)
+                for part in range(parts):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([c], pa.int32()), pa.array([ids[some].tobytes()], pa.binary()),
-                         pa.array([q[some].tobytes()], pa.binary())], names=["cell", "query_ids", "queries"])
+                        [pa.array([part], pa.int32()), pa.array([query_ids.as_py()], pa.binary()),
+                         pa.array([queries.as_py()], pa.binary()), pa.array([least.tobytes()], pa.binary())],
+                        names=["part", "query_ids", "queries", "least"])
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, asked = None, None
         for batch in batches:
-            for row in batch.to_pylist():
-                ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                scores = (np.frombuffer(row["queries"]).reshape(len(query_ids), -1)
-                          @ np.frombuffer(row["vectors"]).reshape(len(ids), -1).T)
-                scores[query_ids[:, None] == ids] = -np.inf
-                limit = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(query_ids), -np.inf)
-                at, found = np.nonzero((scores >= limit[:, None]) & (scores > -np.inf))
-                value = scores[at, found]
-                order = np.lexsort((ids[found], -value, at))
-                at, found, value = at[order], found[order], value[order]
-                first = np.searchsorted(at, at)
-                keep = np.arange(len(at)) - first < k
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[at[keep]]), pa.array(ids[found[keep]]), pa.array(value[keep].astype(np.int64))],
-                    names=["query_id", "vec_id", "score"])
-
-    asked = _packed(queries, pivots).select("ids", "vectors").mapInArrow(needed, "cell int, query_ids binary, queries binary")
-    found = (blocks.select("cell", "ids", "vectors").join(asked, "cell")
+            for i in range(batch.num_rows):
+                cell, radius = batch.column("cell")[i].as_py(), batch.column("radius")[i].as_py()
+                ids, vectors, *question = (batch.column(c)[i].as_buffer()
+                                           for c in ("ids", "vectors", "query_ids", "queries", "least"))
+                if asked is None or not all(a.equals(b) for a, b in zip(asked, question)):
+                    if best is not None:
+                        yield best.rows()
+                    # Copied, so that the batch is not kept.
+                    asked = [pa.py_buffer(q.to_pybytes()) for q in question]
+                    best = _Best(*asked, k)
+                ids = np.frombuffer(ids, np.int64)
+                best.meet(ids, np.frombuffer(vectors).reshape(len(ids), -1), pivots[cell], radius)
+        if best is not None:
+            yield best.rows()
+
+    # Blocks of one query come in a row, as the left side of a merge join is read in order. Spark does
+    # not know that the queries are repeated for every part, and would else broadcast them.
+    asked = _packed(queries, pivots[:1]).select("ids", "vectors").mapInArrow(
+        ask, "part int, query_ids binary, queries binary, least binary")
+    found = (asked.hint("merge").join(blocks, "part").select("cell", "radius", "ids", "vectors", "query_ids", "queries", "least")
              .mapInArrow(solve, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

@@ -39,3 +39,13 @@ def test_large_negative_products(spark):
     rows = [(0, [-3000.0, -1.0])] + [(i, [1000.0 * i, 1.0]) for i in range(1, 6)]
     table = spark.createDataFrame([(i, v, "x") for i, v in rows], SCHEMA)
     assert {tuple(r) for r in best_products(table, table).collect()} == _best(rows, rows)
+
+
+def test_queries_are_not_broadcast(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.integers(-9, 10, 8).tolist()) for i in range(3000)]
+    table = spark.createDataFrame([(i, [float(x) for x in v], "x") for i, v in rows], SCHEMA)
+    best = best_products(table, table.where("vec_id % 100 = 0"))
+    assert {tuple(r) for r in best.collect()} == _best(rows, [r for r in rows if r[0] % 100 == 0])
+    # The queries are repeated for every part of the data, which Spark's size estimates do not see.
+    assert "Broadcast" not in best._jdf.queryExecution().executedPlan().toString()
