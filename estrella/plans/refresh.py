@@ -173,6 +173,11 @@ def _bucket(buckets: int = SNAPSHOT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64("servicio_id"), F.lit(buckets)).cast("int")
 
 
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each bucket together for a write; large buckets go to several tasks."""
+    return rows.hint("rebalance", F.col("bucket"))
+
+
 def _write_buckets(body: DataFrame, path: str, touched: list[int], buckets: int) -> None:
     """Write a new version of the touched buckets, then make it current with one small commit."""
     version = new_version()
@@ -214,8 +219,8 @@ def merge_snapshot(spark: SparkSession, increment: DataFrame, log_path: str, sna
 
 def write_log_batch(rows: DataFrame, log_path: str, batch_id: int, buckets: int = SNAPSHOT_BUCKETS) -> None:
     """Store log rows under their batch id, in the buckets of their services."""
-    (rows.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("bucket", F.coalesce(_bucket(buckets), F.lit(0)))
-     .repartition("bucket").write.mode("overwrite")
+    rows = rows.withColumn("batch", F.lit(batch_id).cast("long")).withColumn("bucket", F.coalesce(_bucket(buckets), F.lit(0)))
+    (_by_bucket(rows).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "bucket").parquet(log_path))
 
 

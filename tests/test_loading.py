@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from estrella.plans import checks, refresh, snapshot
+from estrella.sources.schemas import SOURCE_SCHEMAS
 from estrella.sources.sinks import TableStore
 from fixture_data import sources
 
@@ -62,3 +63,21 @@ def test_source_extract_copies_all_tables(spark, sf001, scratch_dir):
     assert len(rows) == 10
     for r in rows:
         assert spark.read.parquet(f"{scratch_dir}/{r['tabla']}").count() == r["filas"]
+
+
+def test_rows_of_a_runaway_service_are_written_by_several_tasks(spark, scratch_dir):
+    names = spark.createDataFrame([], SOURCE_SCHEMAS["estado_servicio"]).columns
+    log = (spark.range(200_000, numPartitions=8)
+           .selectExpr("id", "42L servicio_id", "3 estado_id", "date'2024-01-01' fecha", "'08:00:00' hora",
+                       "timestamp_ntz'2024-01-01 08:00:00' registrado").select(*names))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        refresh.write_log_batch(log, scratch_dir, 0)
+    finally:
+        spark.conf.set(size, before)
+    stored = spark.read.parquet(scratch_dir)
+    assert stored.count() == 200_000
+    assert stored.select("bucket").distinct().count() == 1
+    assert len(stored.inputFiles()) > 1
