@@ -181,7 +181,7 @@ def _by_bucket(rows: DataFrame) -> DataFrame:
 def _write_buckets(body: DataFrame, path: str, touched: list[int], buckets: int) -> None:
     """Write a new version of the touched buckets, then make it current with one small commit."""
     version = new_version()
-    (body.withColumn("bucket", _bucket(buckets)).repartition("bucket")
+    (_by_bucket(body.withColumn("bucket", _bucket(buckets)))
      .write.partitionBy("bucket").parquet(f"{path}/version={version}"))
     rows = body.sparkSession.createDataFrame([(b, version) for b in touched], "bucket int, current string")
     rows.coalesce(1).write.parquet(f"{path}/_commits/commit={version}")
