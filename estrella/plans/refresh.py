@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from estrella.operators.conform import today
 from estrella.plans import checks, dimensions, facts, snapshot
 from estrella.plans.model import DIMENSIONS, FACTS, WAREHOUSE_TABLES
+from estrella.session import scratch_table_path
 from estrella.sources.readers import scan_table
 from estrella.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from estrella.sources.sinks import TableStore, load_append, load_replace, new_version
@@ -154,14 +155,17 @@ def quarantine_copies(estado_servicio: DataFrame, store: TableStore) -> DataFram
 def publish_clean_log(estado_servicio: DataFrame, servicio: DataFrame, estado: DataFrame,
                       store: TableStore) -> DataFrame:
     """Validate the log once and publish passing rows and rejected rows (with their reason)."""
-    clean = checks.clean_status_log(estado_servicio, servicio, estado)
+    path = scratch_table_path(store.spark, "status-log-checked")
+    checks.clean_status_log(estado_servicio, servicio, estado).write.parquet(path)
+    clean = store.spark.read.parquet(path)
     version = new_version()
     passing = clean.where(F.col("motivo").isNull()).drop("motivo")
     paths = {"estado_servicio_limpio": store.stage(passing, "estado_servicio_limpio", version),
              "estado_servicio_cuarentena": store.stage(clean.where(F.col("motivo").isNotNull()),
                                                        "estado_servicio_cuarentena", version)}
     store.publish(paths, version)
-    return clean
+    passed, rejected = (store.spark.read.parquet(path) for path in paths.values())
+    return passed.withColumn("motivo", F.lit(None).cast("string")).unionByName(rejected)
 
 
 # Incremental snapshot ----------------------------------------------------------------

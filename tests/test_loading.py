@@ -81,3 +81,15 @@ def test_rows_of_a_runaway_service_are_written_by_several_tasks(spark, scratch_d
     assert stored.count() == 200_000
     assert stored.select("bucket").distinct().count() == 1
     assert len(stored.inputFiles()) > 1
+
+
+def test_clean_log_is_worked_out_once(spark, scratch_dir):
+    src = sources(spark)
+    parts = src["estado_servicio"], src["servicio"], src["estado"]
+    store = TableStore(spark, scratch_dir)
+    clean = refresh.publish_clean_log(*parts, store)
+    want = checks.clean_status_log(*parts)
+    assert clean.columns == want.columns
+    assert sorted(map(str, clean.collect())) == sorted(map(str, want.collect()))
+    assert store.read("estado_servicio_limpio").count() == clean.where("motivo is null").count()
+    assert "Exchange" not in clean._jdf.queryExecution().executedPlan().toString()
