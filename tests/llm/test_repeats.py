@@ -54,3 +54,15 @@ def test_short_windows_and_odd_rows(spark, monkeypatch):
     want = {i: w[3].decode("utf-8", "ignore") for i, w in enumerate(_brute(texts, 50)) if not w[1] or w[3]}
     assert {r["repeats"]: r["text"] or "" for r in cut.collect()} == want
     assert repeats.with_repeats(table.limit(0)).count() == 0
+
+
+def test_texts_are_cut_in_one_pass(spark, capsys):
+    passage = " ".join(f"abc{i}" for i in range(20))
+    table = spark.createDataFrame([(i, f"{i} {passage} {i}") for i in range(3)] + [(3, passage), (4, None)], "doc_id long, text string")
+    cut = repeats.cut_repeats(table, length=50)
+    capsys.readouterr()
+    cut.explain()
+    plan = capsys.readouterr().out
+    # A second Python step would hold the texts of its batches in processes of its own.
+    assert plan.count("MapInArrow cut(") + plan.count("EvalPython [cut(") == 1
+    assert sorted((r["doc_id"], r["text"]) for r in cut.collect()) == [(0, "00"), (1, "11"), (2, "22"), (4, None)]
