@@ -32,11 +32,24 @@ def test_suffix_order():
 
 def test_documents(spark, sf001):
     docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
-    want = {i: (*w[:3], hashlib.sha256(w[3]).hexdigest()) for i, w in zip(docs, _brute(docs.values(), 400))}
+    want = {i: (*w[:3], hashlib.sha256(w[3]).hexdigest(), w[3].decode("utf-8", "ignore"))
+            for i, w in zip(docs, _brute(docs.values(), 400))}
     assert sum(w[1] > 0 for w in want.values()) > 3
     assert {r["doc_id"]: tuple(r)[1:] for r in repeats.document_repeats(spark, sf001).collect()} == want
 
 
+def test_documents_without_their_passages(spark, scratch_dir):
+    passage = " ".join(f"word{i}" for i in range(70))
+    texts = [f"first {passage} end", f"second {passage}", passage, "alone", "", None]
+    # Here the repeated bytes begin within a character: ê and Ī share only their last byte.
+    texts += ["ê" + "ñ" * 200 + "a", "Ī" + "ñ" * 200 + "b"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r["doc_id"]: r for r in repeats.document_repeats(spark, scratch_dir).collect()}
+    assert [found[i]["text"] for i in range(8)] == ["first end", "second", "", "alone", "", None, "a", "b"]
+    for i, (*counts, rest) in enumerate(_brute(texts, 400)):
+        assert tuple(found[i])[1:5] == (*counts, hashlib.sha256(rest).hexdigest())
+
+
 def test_short_windows_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(repeats, "GROUP_STRETCHES", 8)
     rng = random.Random(7)
